@@ -53,3 +53,37 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """Hint a broadcast only when the row count is proven small; otherwise leave
     the join to a shuffle (with AQE skew handling)."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor-side Python (pandas UDFs).
+
+    Zips the package into the shared folder once per application and adds it
+    with ``addPyFile``; a no-op when already done in this application."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_run_dir(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        # Remote shared storage: the package must be installed on executors.
+        _SHIPPED.add(app)
+        return
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "covercast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
