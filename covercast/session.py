@@ -15,15 +15,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables that cut lineage, streaming state and job outputs all go
-    under it, so they survive the loss of any executor.
+    under it, so they survive the loss of any executor. A local-mode session
+    without the setting (all executors share one machine) gets a fresh
+    folder of its own; any other session must set it.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="covercast-")
+        spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
     return base.rstrip("/")
 
 
