@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from covercast.session import bounded_broadcast
 
 
 def rank_codes(values: DataFrame, column: str, code_column: str = "code") -> DataFrame:
@@ -40,7 +39,7 @@ def rank_codes(values: DataFrame, column: str, code_column: str = "code") -> Dat
             F.lit(0).cast("long"),
         ).alias("_offset"),
     )
-    return local.join(bounded_broadcast(offsets), ["_b1", "_b2"]).select(
+    return local.join(offsets, ["_b1", "_b2"]).select(
         column, (F.col("_local") + F.col("_offset")).cast("int").alias(code_column)
     )
 
@@ -48,7 +47,7 @@ def rank_codes(values: DataFrame, column: str, code_column: str = "code") -> Dat
 def encode_column(df: DataFrame, column: str, codes: DataFrame) -> DataFrame:
     """Replace ``column`` by its code from ``codes`` (``column``, ``code``);
     values without a code become NULL."""
-    coded = bounded_broadcast(codes.withColumnRenamed("code", "_code"))
+    coded = codes.withColumnRenamed("code", "_code")
     other = [c for c in df.columns]
     return df.join(coded, column, "left").select(
         *[F.col("_code").alias(column) if c == column else F.col(c) for c in other]

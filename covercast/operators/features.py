@@ -17,43 +17,47 @@ from pyspark.sql import functions as F
 
 from covercast.functions.columns import build_id, calendar_parts
 from covercast.operators.encoding import calendar_codes
-from covercast.operators.profile import request_rows
+from covercast.operators.profile import split_request
 from covercast.operators.reservations import both_channel_rollups
 from covercast.operators.visits import kept_visits
-from covercast.session import bounded_broadcast
 
 FILL_VALUE = -1
 
 
-def history_rows(visits: DataFrame, date_info: DataFrame) -> DataFrame:
-    """Kept visits as keyed rows with calendar parts, weekday code and holiday flag."""
+def _keyed_history(visits: DataFrame) -> DataFrame:
     parts = calendar_parts("visit_date")
-    rows = kept_visits(visits).select(
+    return kept_visits(visits).select(
         build_id("air_store_id", "visit_date").alias("id"),
         "air_store_id",
         "visit_date",
         "visitors",
         *[c.alias(n) for n, c in parts.items()],
     )
-    return rows.join(bounded_broadcast(calendar_codes(date_info)), "visit_date", "left").select(
+
+
+def history_rows(visits: DataFrame, date_info: DataFrame) -> DataFrame:
+    """Kept visits as keyed rows with calendar parts, weekday code and holiday flag."""
+    return _keyed_history(visits).join(calendar_codes(date_info), "visit_date", "left").select(
         "id", "air_store_id", "visit_date", "visitors", "dow", "year", "month", "day_of_week", "holiday_flg"
     )
 
 
 def train_test_rows(visits: DataFrame, sample_submission: DataFrame, date_info: DataFrame) -> DataFrame:
     """History rows (``train``) and request rows (``test``, visitors as given)
-    in one DataFrame, visitors as double."""
-    train = history_rows(visits, date_info).select(
-        F.lit("train").alias("split"), "id", "air_store_id", "visit_date",
-        F.col("visitors").cast("double").alias("visitors"),
-        "dow", "year", "month", "day_of_week", "holiday_flg",
-    )
-    test = request_rows(sample_submission, date_info, keep=("visitors",)).select(
+    in one DataFrame, visitors as double, joined once with the calendar."""
+    cols = ["split", "id", "air_store_id", "visit_date", "visitors", "dow", "year", "month"]
+    train = _keyed_history(visits).select(
+        F.lit("train").alias("split"), "*"
+    ).withColumn("visitors", F.col("visitors").cast("double")).select(*cols)
+    parts = calendar_parts("visit_date")
+    test = split_request(sample_submission, keep=("visitors",)).select(
         F.lit("test").alias("split"), "id", "air_store_id", "visit_date",
         F.col("visitors").cast("double").alias("visitors"),
-        "dow", "year", "month", "day_of_week", "holiday_flg",
+        *[c.alias(n) for n, c in parts.items()],
+    )
+    return train.unionByName(test).join(calendar_codes(date_info), "visit_date", "left").select(
+        *cols, "day_of_week", "holiday_flg"
     )
-    return train.unionByName(test)
 
 
 def add_reservation_totals(df: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from covercast.functions.columns import calendar_parts, checked_store_of_id, dat
 from covercast.operators.encoding import calendar_codes, genre_area_codes
 from covercast.operators.stats import store_visit_stats, weekday_visit_stats, yearly_visit_stats_wide
 from covercast.schemas import DEFAULT_YEARS
-from covercast.session import bounded_broadcast
 
 
 def forecast_stores(sample_submission: DataFrame) -> DataFrame:
@@ -44,19 +43,25 @@ def store_weekday_profile(visits: DataFrame, sample_submission: DataFrame) -> Da
     return store_weekday_grid(sample_submission).join(stats, ["air_store_id", "dow"], "left")
 
 
-def request_rows(sample_submission: DataFrame, date_info: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Requested ids split into store and date, with calendar parts, weekday
-    code and holiday flag (NULL when the date is not in the calendar).
-    Columns named in ``keep`` are carried along from the request."""
-    split = sample_submission.select(
+def split_request(sample_submission: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Requested ids split into store and date (failing on malformed ids);
+    columns named in ``keep`` are carried along."""
+    return sample_submission.select(
         "id",
         checked_store_of_id("id").alias("air_store_id"),
         date_of_id("id").alias("visit_date"),
         *keep,
     )
+
+
+def request_rows(sample_submission: DataFrame, date_info: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Requested ids split into store and date, with calendar parts, weekday
+    code and holiday flag (NULL when the date is not in the calendar).
+    Columns named in ``keep`` are carried along from the request."""
+    split = split_request(sample_submission, keep)
     parts = calendar_parts("visit_date")
     return split.select("*", *[c.alias(n) for n, c in parts.items()]).join(
-        bounded_broadcast(calendar_codes(date_info)), "visit_date", "left"
+        calendar_codes(date_info), "visit_date", "left"
     ).select("id", "air_store_id", "visit_date", "dow", "year", "month", "day_of_week", "holiday_flg", *keep)
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covercast.functions.columns import lead_days
-from covercast.session import bounded_broadcast
 
 PARTIAL_COLUMNS = ("n_rows", "lead_sum", "party_sum", "n_party")
 ROLLUP_COLUMNS = ("rs1", "rv1", "rs2", "rv2")
@@ -48,7 +47,7 @@ def reservation_lead_days(air_reserve: DataFrame, hpg_reserve: DataFrame) -> Dat
 def map_hpg_to_air(hpg_reserve: DataFrame, relation: DataFrame) -> DataFrame:
     """Booking-site reservations with the air id of each twin. Inner equi-join:
     unmapped stores drop out, a store with two twins yields two rows."""
-    rel = bounded_broadcast(relation.select("air_store_id", "hpg_store_id"))
+    rel = relation.select("air_store_id", "hpg_store_id")
     return hpg_reserve.join(rel, "hpg_store_id", "inner").select(
         "air_store_id", "hpg_store_id", "visit_datetime", "reserve_datetime", "reserve_visitors"
     )
@@ -76,7 +75,7 @@ def hpg_mapped_partials(hpg_reserve: DataFrame, relation: DataFrame) -> DataFram
     """Booking-site partials per (booking-site store, day), each repeated once
     per air twin and keyed by the air store (not yet merged across twins)."""
     per_hpg = _partials(hpg_reserve, "hpg_store_id")
-    rel = bounded_broadcast(relation.select("air_store_id", "hpg_store_id"))
+    rel = relation.select("air_store_id", "hpg_store_id")
     return per_hpg.join(rel, "hpg_store_id", "inner").select(
         "air_store_id", "visit_date", *PARTIAL_COLUMNS
     )
@@ -157,7 +156,7 @@ def dropped_reservations(air_reserve: DataFrame, hpg_reserve: DataFrame, relatio
     hpg_null = hpg_reserve.where(F.col("hpg_store_id").isNull()).select(
         F.lit("hpg").alias("channel"), F.col("hpg_store_id").alias("store_id"), *cols, F.lit("null_store").alias("reason")
     )
-    mapped_ids = bounded_broadcast(relation.select("hpg_store_id").where(F.col("hpg_store_id").isNotNull()).distinct())
+    mapped_ids = relation.select("hpg_store_id").where(F.col("hpg_store_id").isNotNull()).distinct()
     hpg_unmapped = (
         hpg_reserve.where(F.col("hpg_store_id").isNotNull())
         .join(mapped_ids, "hpg_store_id", "left_anti")

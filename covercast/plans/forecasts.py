@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.functions.columns import (
-    ISO_DATE,
     date_token_of_id,
     log_target,
     restore_target,
@@ -27,7 +26,6 @@ from covercast.functions.columns import (
     underscore_count,
 )
 from covercast.operators import blend, knn, models, profile, stats, visits
-from covercast.operators.profile import request_rows
 from covercast.plans.features import base_features, extended_features
 from covercast.schemas import DEFAULT_YEARS, base_feature_names, extended_feature_names
 from covercast.session import checkpointed, new_run_dir
@@ -51,19 +49,11 @@ def submission_id_check(spark: SparkSession, root: str) -> DataFrame:
     return sub.select("id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def _split_request(sample_submission: DataFrame) -> DataFrame:
-    from covercast.functions.columns import checked_store_of_id, date_of_id
-
-    return sample_submission.select(
-        "id", checked_store_of_id("id").alias("air_store_id"), date_of_id("id").alias("visit_date")
-    )
-
-
 def weekday_mean_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Each requested store-day gets its store's mean kept visitors on that
     weekday, 0 without history."""
     history = read_table(spark, root, "air_visit_data")
-    req = _split_request(read_table(spark, root, "sample_submission")).withColumn("dow", F.weekday("visit_date"))
+    req = profile.split_request(read_table(spark, root, "sample_submission")).withColumn("dow", F.weekday("visit_date"))
     means = stats.weekday_visit_stats(history, prefix="week_").select("air_store_id", "dow", "week_mean_visitors")
     return req.join(means, ["air_store_id", "dow"], "left").select(
         "id", F.coalesce("week_mean_visitors", F.lit(0.0)).alias("visitors")
@@ -74,7 +64,7 @@ def store_median_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Each requested store-day gets its store's exact median of kept daily
     visitors over all history, 0 without history."""
     history = read_table(spark, root, "air_visit_data")
-    req = _split_request(read_table(spark, root, "sample_submission"))
+    req = profile.split_request(read_table(spark, root, "sample_submission"))
     medians = stats.store_visit_stats(history).select("air_store_id", "all_median_visitors")
     return req.join(medians, "air_store_id", "left").select(
         "id", F.coalesce("all_median_visitors", F.lit(0.0)).alias("visitors")
