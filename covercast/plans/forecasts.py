@@ -173,13 +173,16 @@ def _knn_on(prep: Prepared, queries: DataFrame, factor: float = 1.0) -> DataFram
 
 
 def _knn_scores(prep: Prepared, on_train: bool = True, factor: float = 1.0):
-    """k-NN log predictions for test rows and, if asked, train rows."""
-    test_nb = _knn_on(prep, prep.test, factor)
-    test_pred = knn.knn_predictions(test_nb).join(prep.test.select("qrow", "id"), "qrow")
-    train_pred = None
-    if on_train:
-        train_nb = _knn_on(prep, prep.train)
-        train_pred = knn.knn_predictions(train_nb).join(prep.train.select("qrow", "id", "label"), "qrow")
+    """k-NN log predictions for test rows and, if asked, train rows.
+
+    Train and test rows are searched together, so the block index is built
+    once; the predictions are checkpointed because both splits read them."""
+    if not on_train:
+        test_pred = knn.knn_predictions(_knn_on(prep, prep.test, factor))
+        return None, test_pred.join(prep.test.select("qrow", "id"), "qrow")
+    preds = checkpointed(knn.knn_predictions(_knn_on(prep, prep.table, factor)))
+    test_pred = preds.join(prep.test.select("qrow", "id"), "qrow")
+    train_pred = preds.join(prep.train.select("qrow", "id", "label"), "qrow")
     return train_pred, test_pred
 
 
