@@ -85,7 +85,9 @@ def fit_gbt(train: DataFrame, features: Sequence[str], params: BoostingParams =
         maxDepth=params.max_depth,
         stepSize=params.learning_rate / 2,
         maxBins=params.max_bins,
-        cacheNodeIds=True,
+        # Node-id caching pays off for deep trees only; the running
+        # predictions are still checkpointed every 10 stages.
+        cacheNodeIds=False,
         checkpointInterval=10,
         seed=params.seed,
     )
@@ -93,7 +95,16 @@ def fit_gbt(train: DataFrame, features: Sequence[str], params: BoostingParams =
 
 
 def _fit(learner, train: DataFrame, features: Sequence[str]):
+    """Fit on a persisted copy of the assembled rows.
+
+    Every tree level is one pass with one task per partition, so a table
+    smaller than two waves of tasks is spread evenly over exactly one wave
+    (larger tables keep their partitioning)."""
     data = assemble(train, features).select("features", "label")
+    slots = train.sparkSession.sparkContext.defaultParallelism
+    parts = data.rdd.getNumPartitions()
+    if parts < 2 * slots and parts != slots:
+        data = data.repartition(slots)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return learner.fit(data)
