@@ -67,13 +67,19 @@ SUBMISSION_ID_CHECK = (
 
 
 def _knn_pairs(features: list[str], table_sql: str, queries: str) -> str:
+    """Brute force: every query against every training row, the four best
+    kept per query by (distance, id, label) with a bounded top-4 aggregate."""
     dist = " + ".join(f'power(q."{f}" - t."{f}", 2)' for f in features)
     return (
         f"WITH feat AS ({table_sql}), "
         "tr AS (SELECT *, ln(1 + visitors) AS label FROM feat WHERE split = 'train'), "
         f"qs AS (SELECT *, row_number() OVER () AS qrow FROM feat WHERE split = '{queries}'), "
-        f"nb AS (SELECT q.qrow, q.id, ln(1 + q.visitors) AS own_label, t.id AS neighbor_id, t.label, sqrt({dist}) AS distance "
-        "FROM qs q CROSS JOIN tr t QUALIFY row_number() OVER (PARTITION BY q.qrow ORDER BY distance, t.id, t.label) <= 4), "
+        f"pairs AS (SELECT q.qrow, q.id, ln(1 + q.visitors) AS own_label, "
+        f"{{'distance': sqrt({dist}), 'neighbor_id': t.id, 'label': t.label}} AS cand FROM qs q CROSS JOIN tr t), "
+        "best AS (SELECT qrow, id, any_value(own_label) AS own_label, min_by(cand, cand, 4) AS cands "
+        "FROM pairs GROUP BY qrow, id), "
+        "nb AS (SELECT qrow, id, own_label, c.distance AS distance, c.neighbor_id AS neighbor_id, c.label AS label "
+        "FROM (SELECT qrow, id, own_label, unnest(cands) AS c FROM best)), "
         "ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY qrow ORDER BY distance, neighbor_id, label) AS INTEGER) "
         "AS neighbor_rank FROM nb) "
     )
