@@ -51,29 +51,27 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by executor-side Python (pandas UDFs).
 
-    Zips the package into the shared folder once per application and adds it
-    with ``addPyFile``; a no-op when already done in this application."""
+    Writes the package as a zip to the shared folder, whatever store that is
+    in, and adds it with ``addPyFile``, once per application.
+    """
+    import io
     import os
     import zipfile
 
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_run_dir(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        # Remote shared storage: the package must be installed on executors.
-        _SHIPPED.add(app)
+    if sc.applicationId in _SHIPPED:
         return
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "covercast.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    root = os.path.dirname(os.path.abspath(__file__))
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target = sc._jvm.org.apache.hadoop.fs.Path(f"{new_run_dir(spark, 'pyfiles')}/covercast.zip")
+    out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target)
+    out.write(bytearray(content.getvalue()))
+    out.close()
+    sc.addPyFile(target.toString())
+    _SHIPPED.add(sc.applicationId)
