@@ -21,7 +21,7 @@ from covercast.session import ship_package
 
 SPACE = "▁"  # stands for a space in pieces
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-_SEEN_LIMIT = 300_000
+_SEEN_LIMIT = 600_000
 
 
 class PairAgenda:
@@ -31,43 +31,42 @@ class PairAgenda:
         import sentencepiece
 
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.id, self.score, self.bytes = {}, {}, {}
+        self.id, self.rank, self.bytes = {}, {}, {}
         for i in range(self.library.get_piece_size()):
             piece = self.library.id_to_piece(i)
             if self.library.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
             elif not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_unused(i)):
-                self.id[piece], self.score[piece] = i, self.library.get_score(i)
+                self.id[piece], self.rank[piece] = i, -self.library.get_score(i)
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.id):
             raise ValueError("the vocabulary has pieces that span words")
         self.seen: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[str]:
         """The pieces of one word."""
-        symbols: list[str] = list(word)
+        symbols = list(word)
         after = [*range(1, len(symbols)), -1]
         before = [*range(-1, len(symbols) - 1)]
-        score = self.score.get
-
-        def pair(left: int, right: int):
-            both = symbols[left] + symbols[right]
-            rank = score(both)
-            return None if rank is None else (-rank, left, right, both)
-
-        agenda = [x for i in range(len(symbols) - 1) if (x := pair(i, i + 1))]
+        rank = self.rank.get
+        pairs = [a + b for a, b in zip(symbols, symbols[1:], strict=False)]
+        agenda = [(r, i, i + 1, both) for i, both in enumerate(pairs) if (r := rank(both)) is not None]
         heapify(agenda)
         while agenda:
             _, left, right, both = heappop(agenda)
             if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != both:
                 continue  # one of the two has been joined with another since
             symbols[left], symbols[right] = both, ""
-            following = after[left] = after[right]
+            following, previous = after[right], before[left]
+            after[left] = following
             if following >= 0:
                 before[following] = left
-                if x := pair(left, following):
-                    heappush(agenda, x)
-            if before[left] >= 0 and (x := pair(before[left], left)):
-                heappush(agenda, x)
+                pair = both + symbols[following]
+                if (r := rank(pair)) is not None:
+                    heappush(agenda, (r, left, following, pair))
+            if previous >= 0:
+                pair = symbols[previous] + both
+                if (r := rank(pair)) is not None:
+                    heappush(agenda, (r, previous, left, pair))
         return [x for x in symbols if x]
 
     def ids(self, word: str) -> list[int]:

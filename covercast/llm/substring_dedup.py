@@ -202,10 +202,10 @@ def _without(rows: pa.RecordBatch, words: Words, removed: np.ndarray, names: lis
     """Drop each removed word with the white space after it."""
     owner = np.repeat(words.offsets[1:], words.counts)
     following = np.append(words.start[1:], words.offsets[-1])
-    step = np.zeros(len(words.data) + 1, np.int64)
+    step = np.zeros(len(words.data) + 1, np.int8)
     np.add.at(step, words.start[removed], 1)
     np.add.at(step, np.minimum(following, owner)[removed], -1)
-    kept = np.cumsum(step)[:-1] == 0
+    kept = np.cumsum(step, dtype=np.int8)[:-1] == 0
     offsets = np.insert(np.cumsum(kept), 0, 0)[words.offsets]
     text = pa.LargeStringArray.from_buffers(
         rows.num_rows, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(words.data[kept])

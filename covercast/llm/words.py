@@ -71,13 +71,15 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
         size = self.end - self.start
-        if not len(size):
-            return np.zeros(0, np.uint64)
-        begin = np.cumsum(size) - size
-        place = np.arange(size.sum()) - np.repeat(begin, size)
-        value = self.data[place + np.repeat(self.start, size)].astype(np.uint64) + np.uint64(1)
-        value *= _powers(int(size.max()))[place]
-        return mix(np.add.reduceat(value, begin) ^ size.astype(np.uint64))
+        out = np.zeros(len(size), np.uint64)
+        for i in range(0, len(size), 100_000):  # bounds the arrays that are as long as the text
+            part = size[i : i + 100_000]
+            begin = np.cumsum(part) - part
+            place = np.arange(part.sum()) - np.repeat(begin, part)
+            value = self.data[place + np.repeat(self.start[i : i + 100_000], part)].astype(np.uint64) + np.uint64(1)
+            value *= _powers(int(part.max()))[place]
+            out[i : i + 100_000] = mix(np.add.reduceat(value, begin) ^ part.astype(np.uint64))
+        return out
 
     def joined(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All words with a space after each, where each word begins there, and its size."""
