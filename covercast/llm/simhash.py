@@ -1,12 +1,17 @@
-"""Near duplicates by SimHash fingerprints, found with a vantage-point tree.
+"""Near duplicates by SimHash fingerprints, found with vantage-point trees.
 
 A tree node splits fingerprints by their Hamming distance to a vantage point.
 Each fingerprint has one home leaf. By the triangle inequality, fingerprints
-within ``distance`` bits of it can lie across a split only if it is that close to
+within ``radius`` bits of it can lie across a split only if it is that close to
 the boundary, so it also visits the leaves beyond such boundaries. Leaves are
 shards: each compares its visitors and residents with its residents.
 
-The tree is fitted on a bounded sample, which affects speed only. Equal
+The wider the radius, the more leaves are visited, and a radius of four bits
+makes visits grow almost with the square of the corpus. So there is a tree for each
+quarter of the bits: fingerprints that differ in four bits or fewer differ in at
+most one bit of some quarter, and that tree brings them together.
+
+The trees are fitted on a bounded sample, which affects speed only. Equal
 fingerprints are compared once, and each shard reports its links as a forest,
 so a large group of near copies yields about one link for each member.
 """
@@ -29,6 +34,8 @@ SEED = 42
 LEAF = 1000
 MAX_DEPTH = 14
 SAMPLE_PER_LEAF = 32
+#: The bits that each tree looks at.
+PARTS = tuple(np.uint64(0xFFFF << shift) for shift in (0, 16, 32, 48))
 
 
 def _fingerprints(shingle: int):
@@ -88,7 +95,7 @@ def fit_tree(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return points, radii
 
 
-def route(bits: np.ndarray, tree: tuple[np.ndarray, np.ndarray], distance: int):
+def route(bits: np.ndarray, tree: tuple[np.ndarray, np.ndarray], radius: int):
     """(index, leaf, is home) for each leaf that a fingerprint lives in or visits.
 
     Of two leaves with a possible pair, only one is visited by the other's
@@ -99,8 +106,8 @@ def route(bits: np.ndarray, tree: tuple[np.ndarray, np.ndarray], distance: int):
     for _ in range(int(np.log2(len(points) + 1))):
         far = np.bitwise_count(bits[index] ^ points[node]).astype(int)
         inner = far <= radii[node]
-        to_inner = np.where(home, inner | (far <= radii[node] + distance), far <= radii[node] + distance)
-        to_outer = np.where(home, ~inner, far > radii[node] - distance)
+        to_inner = np.where(home, inner | (far <= radii[node] + radius), far <= radii[node] + radius)
+        to_outer = np.where(home, ~inner, far > radii[node] - radius)
         node = np.concatenate([2 * node[to_inner] + 1, 2 * node[to_outer] + 2])
         index, home = (
             np.concatenate([index[to_inner], index[to_outer]]),
@@ -109,13 +116,17 @@ def route(bits: np.ndarray, tree: tuple[np.ndarray, np.ndarray], distance: int):
     return index, node, home
 
 
-def _routed(tree_sent, distance: int):
+def _routed(trees_sent, distance: int):
     def run(batches):
         for batch in batches:
-            for i in range(0, batch.num_rows, 2000):
-                bits = batch.column("bits").slice(i, 2000).to_numpy(False)
-                index, leaf, home = route(bits.view(np.uint64), tree_sent.value, distance)
-                yield pa.RecordBatch.from_arrays([pa.array(bits[index]), pa.array(leaf), pa.array(home)], ["bits", "leaf", "home"])
+            for i in range(0, batch.num_rows, 5000):
+                bits = batch.column("bits").slice(i, 5000).to_numpy(False)
+                for part, tree in enumerate(trees_sent.value):
+                    index, leaf, home = route(bits.view(np.uint64) & PARTS[part], tree, distance // len(PARTS))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(bits[index]), pa.array(leaf * len(PARTS) + part), pa.array(home)],
+                        ["bits", "leaf", "home"],
+                    )
 
     return run
 
@@ -172,10 +183,11 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 4, distance: int =
     share = min(1.0, SAMPLE_PER_LEAF * 2**depth / max(n, 1))
     sample = distinct.filter(F.pmod(F.xxhash64("bits"), F.lit(1_000_000)) < int(share * 1_000_000)).select("bits")
     bits = np.sort(sample.toPandas()["bits"].to_numpy(np.int64)).view(np.uint64)
-    tree = fit_tree(np.random.default_rng(0).permutation(bits), depth)
+    bits = np.random.default_rng(0).permutation(bits)
+    trees = [fit_tree(bits & part, depth) for part in PARTS]
     links = (
         distinct.select("bits")
-        .mapInArrow(_routed(spark.sparkContext.broadcast(tree), distance), "bits long, leaf long, home boolean")
+        .mapInArrow(_routed(spark.sparkContext.broadcast(trees), distance), "bits long, leaf long, home boolean")
         .groupBy("leaf")
         .applyInPandas(_links(distance), "a long, b long")
     )
