@@ -188,6 +188,7 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 4, distance: int =
     links = (
         distinct.select("bits")
         .mapInArrow(_routed(spark.sparkContext.broadcast(trees), distance), "bits long, leaf long, home boolean")
+        .repartition(len(PARTS) * 2**depth // 8 + 1, "leaf")  # little data but much work, so many tasks
         .groupBy("leaf")
         .applyInPandas(_links(distance), "a long, b long")
     )
