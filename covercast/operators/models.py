@@ -19,6 +19,9 @@ from covercast.functions.columns import log_target, restore_target
 from covercast.session import ensure_checkpoint_dir
 
 
+ROWS_PER_PARTITION = 10_000
+
+
 @dataclass(frozen=True)
 class ForestParams:
     """A regression forest of ``num_trees`` trees, each grown on about 90% of
@@ -97,15 +100,13 @@ def fit_gbt(train: DataFrame, features: Sequence[str], params: BoostingParams =
 def _fit(learner, train: DataFrame, features: Sequence[str]):
     """Fit on a persisted copy of the assembled rows.
 
-    Every tree level is one pass with one task per partition, so a table
-    smaller than two waves of tasks is spread evenly over exactly one wave
-    (larger tables keep their partitioning)."""
-    data = assemble(train, features).select("features", "label")
-    slots = train.sparkSession.sparkContext.defaultParallelism
-    parts = data.rdd.getNumPartitions()
-    if parts < 2 * slots and parts != slots:
-        data = data.repartition(slots)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    MLlib samples rows by partition. Partitions follow from the rows alone
+    (their number and their values), so a fit doesn't depend on the cluster."""
+    rows = train.select("label", *features)
+    parts = rows.count() // ROWS_PER_PARTITION + 1
+    placed = rows.withColumn("_place", F.xxhash64("label", *features))
+    placed = placed.repartition(parts, "_place").sortWithinPartitions("_place")
+    data = assemble(placed, features).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return learner.fit(data)
     finally:

@@ -1,7 +1,9 @@
 """Feature-table jobs and the building-block queries they are made of.
 
 Every public function here takes ``(spark, root)``, where ``root`` is the
-folder holding the input tables, and returns a lazy DataFrame.
+folder holding the input tables. Jobs that write a table take an optional
+``out_dir`` (by default a fresh folder inside the shared folder) and return
+what was written; all others return a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from covercast.operators import encoding, features, profile, reservations, stats, visits
 from covercast.schemas import DEFAULT_YEARS, base_feature_names, extended_feature_names
+from covercast.session import new_run_dir
 from covercast.sources.tables import Inputs, load_inputs, read_table
 
 
@@ -38,12 +41,23 @@ def extended_features(inp: Inputs, years: Iterable[int] = DEFAULT_YEARS) -> Data
     )
 
 
-def base_feature_tables(spark: SparkSession, root: str) -> DataFrame:
-    return base_features(load_inputs(spark, root))
+def _stored(df: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Write ``df`` as Parquet and return the stored rows, columns in their order."""
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
-def extended_feature_tables(spark: SparkSession, root: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
-    return extended_features(load_inputs(spark, root), years)
+def base_feature_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the base train and test tables (``split=train``, ``split=test``)."""
+    path = out_dir or new_run_dir(spark, "base_feature_tables")
+    return _stored(base_features(load_inputs(spark, root)), path, "split")
+
+
+def extended_feature_tables(spark: SparkSession, root: str, years: Iterable[int] = DEFAULT_YEARS,
+                            out_dir: str | None = None) -> DataFrame:
+    """Write the extended train and test tables (``split=train``, ``split=test``)."""
+    path = out_dir or new_run_dir(spark, "extended_feature_tables")
+    return _stored(extended_features(load_inputs(spark, root), years), path, "split")
 
 
 # ---------------------------------------------------------------- visits
@@ -52,8 +66,10 @@ def training_labels(spark: SparkSession, root: str) -> DataFrame:
     return visits.training_labels(read_table(spark, root, "air_visit_data"))
 
 
-def visit_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return visits.visit_quarantine(read_table(spark, root, "air_visit_data"))
+def visit_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the visit rows that can't be training targets to a table of their own."""
+    path = out_dir or new_run_dir(spark, "visit_quarantine")
+    return _stored(visits.visit_quarantine(read_table(spark, root, "air_visit_data")), path)
 
 
 def duplicate_visit_rows(spark: SparkSession, root: str) -> DataFrame:

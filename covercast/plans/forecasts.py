@@ -95,6 +95,21 @@ def blend_forecasts(spark: SparkSession, root: str, out_dir: str | None = None)
     return blended
 
 
+def blend_saved_forecasts(spark: SparkSession, x_path: str, y_path: str, out_dir: str | None = None) -> DataFrame:
+    """Blend any two forecasts saved as headered text.
+
+    Each mean is saved as a forecast of its own (``<out_dir>/arithmetic`` ...).
+    Returns what the three files hold, tagged by ``blend``."""
+    out = out_dir or new_run_dir(spark, "blend_saved_forecasts")
+    blended = checkpointed(blend.blend_forecasts(read_forecast(spark, x_path), read_forecast(spark, y_path)))
+    saved = None
+    for mean in ("arithmetic", "geometric", "harmonic"):
+        write_forecast(blended.select("id", F.col(mean).alias("visitors")), f"{out}/{mean}")
+        one = read_forecast(spark, f"{out}/{mean}").select(F.lit(mean).alias("blend"), "id", "visitors")
+        saved = one if saved is None else saved.unionByName(one)
+    return saved
+
+
 def average_model_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Log-space average of the two baseline forecasts, back to visitors."""
     a = blend.as_log_prediction(weekday_mean_forecast(spark, root))
@@ -239,6 +254,12 @@ def knn_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.to_forecast(test_pred)
 
 
+def knn_forecast_base(spark: SparkSession, root: str) -> DataFrame:
+    """As ``knn_forecast``, on the base features."""
+    _, test_pred = _knn_scores(prepare(spark, root, "base"), on_train=False)
+    return models.to_forecast(test_pred)
+
+
 def knn_forecast_approx(spark: SparkSession, root: str, factor: float = 1.1) -> DataFrame:
     """As ``knn_forecast`` with blocks pruned against ``ub / factor``: every
     chosen neighbour lies within ``factor`` times the exact 4th distance."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from covercast.functions.columns import date_token_of_id, strict_iso_date
 from covercast.schemas import INPUT_SCHEMAS
@@ -64,7 +65,8 @@ def rejection_reason(table: str) -> Column:
 def read_ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """The typed, kept rows of one ingested table."""
     cols = [f.name for f in INPUT_SCHEMAS[table].fields]
-    return spark.read.parquet(f"{out_dir}/tables/{table}").where(F.col("status") == "kept").select(*cols)
+    schema = StructType([*INPUT_SCHEMAS[table].fields]).add("status", "string")
+    return spark.read.schema(schema).parquet(f"{out_dir}/tables/{table}").where(F.col("status") == "kept").select(*cols)
 
 
 def ingest_inputs(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -84,8 +86,10 @@ def ingest_inputs(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     quarantine = None
     summary = None
     for t in tables:
-        written = spark.read.parquet(f"{out_dir}/tables/{t}")
         cols = [f.name for f in INPUT_SCHEMAS[t].fields]
+        # The schema is given, as an empty input leaves no file to read it from.
+        schema = StructType([*INPUT_SCHEMAS[t].fields]).add("reason", "string").add("status", "string")
+        written = spark.read.schema(schema).parquet(f"{out_dir}/tables/{t}")
         rejected = written.where(F.col("status") == "rejected").select(
             F.lit(t).alias("table_name"), "reason", F.to_json(F.struct(*cols)).alias("row")
         )

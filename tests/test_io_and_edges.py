@@ -128,3 +128,45 @@ def test_null_party_sizes_give_zero_sum_and_null_mean(spark):
     rows = air_reservation_rollup(res).collect()
     assert len(rows) == 1
     assert (rows[0].rs1, rows[0].rv1, rows[0].rs2, rows[0].rv2) == (1, 0, 0.5, None)
+
+
+def test_outer_spaces_of_ids_survive_text_files(spark, scratch):
+    from covercast.sources.text import read_forecast, write_forecast
+
+    rows = [(" air_x_2017-01-01", 1.5), ("air_y_2017-01-01 ", 2.0)]
+    write_forecast(spark.createDataFrame(rows, "id string, visitors double"), scratch)
+    assert sorted(tuple(r) for r in read_forecast(spark, scratch).collect()) == rows
+
+
+def test_ingest_accepts_empty_inputs(spark, data_root, scratch):
+    from covercast.plans.jobs import ingest_inputs
+    from covercast.schemas import INPUT_SCHEMAS
+
+    for name in INPUT_SCHEMAS:
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        table.limit(0 if name == "store_id_relation" else 20).write.parquet(f"{scratch}/in/{name}.parquet")
+    rows = {r["table_name"]: r["rows_read"] for r in ingest_inputs(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    assert len(rows) == len(INPUT_SCHEMAS) and rows["store_id_relation"] == 0
+
+
+def test_jobs_write_the_tables_they_return(spark, data_root, scratch):
+    from covercast.plans import features
+
+    root = f"{data_root}/sf0.001"
+    returned = features.base_feature_tables(spark, root, f"{scratch}/base")
+    parts = [spark.read.parquet(f"{scratch}/base/split={x}").count() for x in ("train", "test")]
+    assert min(parts) > 0 and sum(parts) == returned.count()
+    rejected = features.visit_quarantine(spark, root, f"{scratch}/rejected").count()
+    assert spark.read.parquet(f"{scratch}/rejected").count() == rejected
+
+
+def test_saved_forecasts_are_blended_by_id(spark, scratch):
+    from covercast.plans.forecasts import blend_saved_forecasts
+    from covercast.sources.text import read_forecast, write_text
+
+    write_text(spark.createDataFrame([("a", 2.0), ("b", 1.0), ("c", 0.0)], "id string, visitors double"), f"{scratch}/x")
+    write_text(spark.createDataFrame([(8.0, "n", "a"), (3.0, "n", "c")], "visitors double, note string, id string"), f"{scratch}/y")
+    rows = {(r["blend"], r["id"]): r["visitors"] for r in blend_saved_forecasts(spark, f"{scratch}/x", f"{scratch}/y", f"{scratch}/out").collect()}
+    assert rows == {("arithmetic", "a"): 5.0, ("geometric", "a"): 4.0, ("harmonic", "a"): 3.2,
+                    ("arithmetic", "c"): 1.5, ("geometric", "c"): 0.0, ("harmonic", "c"): 0.0}
+    assert read_forecast(spark, f"{scratch}/out/geometric").count() == 2
