@@ -108,16 +108,13 @@ def test_suffix_tree_gives_a_distribution_and_learns_order(spark):
     assert rows[201]["score"] > rows[201]["base_score"] > rows[200]["score"]
     # After "a b", the probabilities of all known words, the end and one unknown word add up to one.
     words = ["a", "b", "c", "d", "", "unknown"]
-    nexts = spark.createDataFrame([(i, f"a b {w}") for i, w in enumerate(words)], "doc_id long, text string")
-    contexts, total = None, 0.0
-    for i, w in enumerate(words):
-        text = pa.array([f"a b {w}"])
-        tokens, first = suffix_tree._tokens(text)
+    total = 0.0
+    for w in words:
+        tokens, first = suffix_tree._tokens(pa.array([f"a b {w}"]))
         contexts, place = suffix_tree._contexts(tokens, first, 2)
         _, p, frequent = suffix_tree._probability(tree, tokens, contexts, place)
         total += p[2] * (1 if frequent[2] else 0.5 / tree.norm)
     assert total == pytest.approx(1, abs=1e-9)
-    assert nexts.count() == len(words)
 
 
 def test_suffix_tree_without_training_texts(odd_docs):
