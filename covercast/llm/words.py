@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_POWERS = {"table": np.ones(1, np.uint64)}
+_POWERS = {"table": np.array([_ODD])}  # grown on demand; a longer table begins like a shorter one
 
 #: True for the bytes that separate words: space, tab, line ends, vertical tab, form feed.
 WHITE = np.zeros(256, bool)

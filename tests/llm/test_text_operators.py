@@ -33,6 +33,14 @@ def test_words_are_those_of_the_pattern(texts):
     assert len(set(hashes.tolist())) == len(set(found))
 
 
+def test_hashes_do_not_depend_on_earlier_texts(monkeypatch):
+    from covercast.llm import words
+
+    monkeypatch.setitem(words._POWERS, "table", words._POWERS["table"][:1])
+    alone = find_words(pa.array(["a b"])).hashes()
+    assert (find_words(pa.array(["a b longer"])).hashes()[:2] == alone).all()
+
+
 def plain_measures(text):
     words = re.findall(WORD, text)
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
