@@ -86,15 +86,9 @@ def fill_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def assemble_feature_table(
-    rows: DataFrame,
-    profile: DataFrame,
-    air_reserve: DataFrame,
-    hpg_reserve: DataFrame,
-    relation: DataFrame,
-    features: Sequence[str],
+def joined_features(
+    rows: DataFrame, profile: DataFrame, air_reserve: DataFrame, hpg_reserve: DataFrame, relation: DataFrame
 ) -> DataFrame:
-    """Rows ⟕ profile on (store, dow) ⟕ reservations on (store, date), filled."""
+    """Rows ⟕ profile on (store, dow) ⟕ reservations on (store, date), missing features NULL."""
     enriched = rows.join(profile, ["air_store_id", "dow"], "left")
-    enriched = attach_reservations(enriched, air_reserve, hpg_reserve, relation)
-    return fill_features(enriched, features)
+    return attach_reservations(enriched, air_reserve, hpg_reserve, relation)

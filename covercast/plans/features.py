@@ -13,9 +13,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covercast.operators import encoding, features, profile, reservations, stats, visits
+from covercast.operators import drift, encoding, features, history, profile, reservations, stats, visits
 from covercast.schemas import DEFAULT_YEARS, base_feature_names, extended_feature_names
-from covercast.session import new_run_dir
+from covercast.session import new_run_dir, stored
 from covercast.sources.tables import Inputs, load_inputs, read_table
 
 
@@ -25,20 +25,34 @@ def base_features(inp: Inputs) -> DataFrame:
     """The 25-feature train and test rows, tagged by ``split``."""
     rows = features.train_test_rows(inp.air_visit_data, inp.sample_submission, inp.date_info)
     prof = profile.store_profile_base(inp.air_visit_data, inp.air_store_info, inp.sample_submission)
-    return features.assemble_feature_table(
-        rows, prof, inp.air_reserve, inp.hpg_reserve, inp.store_id_relation, base_feature_names()
-    )
+    joined = features.joined_features(rows, prof, inp.air_reserve, inp.hpg_reserve, inp.store_id_relation)
+    return features.fill_features(joined, base_feature_names())
 
 
-def extended_features(inp: Inputs, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
-    """The base rows with overall and per-year store statistics (40 features
-    for two years)."""
-    years = tuple(years)
+def unfilled_extended_features(inp: Inputs, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """The base rows with overall and per-year store statistics, missing features NULL."""
     rows = features.train_test_rows(inp.air_visit_data, inp.sample_submission, inp.date_info)
     prof = profile.store_profile_extended(inp.air_visit_data, inp.air_store_info, inp.sample_submission, years)
-    return features.assemble_feature_table(
-        rows, prof, inp.air_reserve, inp.hpg_reserve, inp.store_id_relation, extended_feature_names(years)
-    )
+    return features.joined_features(rows, prof, inp.air_reserve, inp.hpg_reserve, inp.store_id_relation)
+
+
+def extended_features(inp: Inputs, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """``unfilled_extended_features`` with missing values filled (40 features for two years)."""
+    years = tuple(years)
+    return features.fill_features(unfilled_extended_features(inp, years), extended_feature_names(years))
+
+
+def feature_drift_report(spark: SparkSession, root: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """How each extended feature differs between training rows and rows to forecast."""
+    years = tuple(years)
+    table = unfilled_extended_features(load_inputs(spark, root), years)
+    names = extended_feature_names(years)
+    return drift.feature_drift(stored(table.select("split", *names), "unfilled-features"), names)
+
+
+def past_only_visit_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Every training and request row with its store's visitor statistics from earlier dates only."""
+    return history.past_only_stats(read_table(spark, root, "air_visit_data"), read_table(spark, root, "sample_submission"))
 
 
 def _stored(df: DataFrame, path: str, *partitions: str) -> DataFrame:

@@ -5,9 +5,9 @@ Each public ``(spark, root)`` function returns a DataFrame. Jobs that write
 files take an optional ``out_dir``; without one they write under a fresh
 folder inside the shared folder named by ``spark.checkpoint.dir``.
 
-Model jobs materialise the feature table once (a reliable checkpoint in the
-shared folder) and fit and score from it, so the feature joins run once per
-job and a lost executor re-reads the checkpoint instead of recomputing them.
+Model jobs write the feature table once to the shared folder and fit and score
+from it, so the feature joins run once per job, later steps read only the
+columns they need, and a lost executor costs no more than reading again.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from covercast.functions.columns import (
 from covercast.operators import blend, knn, models, profile, stats, visits
 from covercast.plans.features import base_features, extended_features
 from covercast.schemas import DEFAULT_YEARS, base_feature_names, extended_feature_names
-from covercast.session import checkpointed, new_run_dir
-from covercast.sources.tables import load_inputs, read_table
+from covercast.session import checkpointed, new_run_dir, stored
+from covercast.sources.tables import Inputs, load_inputs, read_table
 from covercast.sources.text import read_forecast, write_feature_tables, write_forecast, write_text
 
 
@@ -140,7 +140,7 @@ def feature_table_export(spark: SparkSession, root: str, out_dir: str | None = N
 
 @dataclass
 class Prepared:
-    """A checkpointed feature table with ``label`` on train rows and a unique ``qrow``."""
+    """A stored feature table with ``label`` on train rows and a unique ``qrow``."""
 
     table: DataFrame
     features: list[str]
@@ -155,7 +155,11 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, root: str, kind: str, years: Iterable[int] = DEFAULT_YEARS) -> Prepared:
-    inp = load_inputs(spark, root)
+    return prepared(load_inputs(spark, root), kind, years)
+
+
+def prepared(inp: Inputs, kind: str, years: Iterable[int] = DEFAULT_YEARS) -> Prepared:
+    """The ``base`` or ``extended`` features of ``inp``, ready for fitting and scoring."""
     if kind == "base":
         table, names = base_features(inp), base_feature_names()
     else:
@@ -164,7 +168,7 @@ def prepare(spark: SparkSession, root: str, kind: str, years: Iterable[int] = DE
     labelled = table.withColumn(
         "label", F.when(F.col("split") == "train", log_target("visitors"))
     ).withColumn("qrow", F.monotonically_increasing_id())
-    return Prepared(checkpointed(labelled), names)
+    return Prepared(stored(labelled, f"{kind}-features"), names)
 
 
 def _tree_scores(prep: Prepared, fit) -> tuple[DataFrame, DataFrame]:
