@@ -253,3 +253,24 @@ RESERVATION_ROLLUP_STREAM = (
     _with(AIR_ROLLUP, HPG_MAPPED, HPG_ROLLUP)
     + "SELECT 'air' AS channel, * FROM ar_roll UNION ALL SELECT 'hpg' AS channel, * FROM hr_roll"
 )
+
+PAST_ONLY_VISIT_STATS = """
+WITH kept AS (SELECT * FROM air_visit_data WHERE visitors >= 0),
+asked AS (
+  SELECT 'train' AS split, air_store_id || '_' || strftime(visit_date, '%Y-%m-%d') AS id, air_store_id, visit_date FROM kept
+  UNION ALL
+  SELECT 'test', id, split_part(id, '_', 1) || '_' || split_part(id, '_', 2), CAST(split_part(id, '_', 3) AS DATE)
+  FROM sample_submission
+),
+numbered AS (SELECT *, row_number() OVER () AS n FROM asked)
+SELECT r.split, r.id, r.air_store_id, r.visit_date,
+  min(v.visitors) FILTER (isodow(v.visit_date) = isodow(r.visit_date)) AS week_min_visitors,
+  avg(v.visitors) FILTER (isodow(v.visit_date) = isodow(r.visit_date)) AS week_mean_visitors,
+  median(v.visitors) FILTER (isodow(v.visit_date) = isodow(r.visit_date)) AS week_median_visitors,
+  max(v.visitors) FILTER (isodow(v.visit_date) = isodow(r.visit_date)) AS week_max_visitors,
+  nullif(count(v.visitors) FILTER (isodow(v.visit_date) = isodow(r.visit_date)), 0) AS week_count_observations,
+  min(v.visitors) AS all_min_visitors, avg(v.visitors) AS all_mean_visitors, median(v.visitors) AS all_median_visitors,
+  max(v.visitors) AS all_max_visitors, nullif(count(v.visitors), 0) AS all_count_observations
+FROM numbered r LEFT JOIN kept v ON v.air_store_id = r.air_store_id AND v.visit_date < r.visit_date
+GROUP BY r.n, r.split, r.id, r.air_store_id, r.visit_date
+"""

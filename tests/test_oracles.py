@@ -27,6 +27,7 @@ CASES = {
     "forecast_request_rows": (pf.forecast_request_rows, fsql.FORECAST_REQUEST_ROWS),
     "reservation_features": (pf.reservation_features, fsql.RESERVATION_FEATURES),
     "reservation_channel_coverage": (pf.reservation_channel_coverage, fsql.RESERVATION_CHANNEL_COVERAGE),
+    "past_only_visit_stats": (pf.past_only_visit_stats, fsql.PAST_ONLY_VISIT_STATS),
     "training_labels": (pf.training_labels, fsql.TRAINING_LABELS),
     "visit_quarantine": (pf.visit_quarantine, fsql.VISIT_QUARANTINE),
     "duplicate_visit_rows": (pf.duplicate_visit_rows, fsql.DUPLICATE_VISIT_ROWS),
