@@ -42,9 +42,9 @@ def history_rows(visits: DataFrame, date_info: DataFrame) -> DataFrame:
     )
 
 
-def train_test_rows(visits: DataFrame, sample_submission: DataFrame, date_info: DataFrame) -> DataFrame:
+def keyed_rows(visits: DataFrame, sample_submission: DataFrame) -> DataFrame:
     """History rows (``train``) and request rows (``test``, visitors as given)
-    in one DataFrame, visitors as double, joined once with the calendar."""
+    in one DataFrame, visitors as double."""
     cols = ["split", "id", "air_store_id", "visit_date", "visitors", "dow", "year", "month"]
     train = _keyed_history(visits).select(
         F.lit("train").alias("split"), "*"
@@ -55,9 +55,13 @@ def train_test_rows(visits: DataFrame, sample_submission: DataFrame, date_info:
         F.col("visitors").cast("double").alias("visitors"),
         *[c.alias(n) for n, c in parts.items()],
     )
-    return train.unionByName(test).join(calendar_codes(date_info), "visit_date", "left").select(
-        *cols, "day_of_week", "holiday_flg"
-    )
+    return train.unionByName(test)
+
+
+def train_test_rows(visits: DataFrame, sample_submission: DataFrame, date_info: DataFrame) -> DataFrame:
+    """``keyed_rows`` with the calendar's weekday code and holiday flag."""
+    rows = keyed_rows(visits, sample_submission)
+    return rows.join(calendar_codes(date_info), "visit_date", "left").select(*rows.columns, "day_of_week", "holiday_flg")
 
 
 def add_reservation_totals(df: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from covercast.functions.columns import calendar_parts, checked_store_of_id, date_of_id
 from covercast.operators.encoding import calendar_codes, genre_area_codes
-from covercast.operators.stats import store_visit_stats, weekday_visit_stats, yearly_visit_stats_wide
+from covercast.operators.stats import counted_stats, visit_counts, weekday_visit_stats, yearly_visit_stats_wide
 from covercast.schemas import DEFAULT_YEARS
 
 
@@ -84,11 +84,15 @@ def store_profile_extended(
     years: Iterable[int] = DEFAULT_YEARS,
 ) -> DataFrame:
     """The base profile widened with the store's overall statistics (``all_``)
-    and per-year statistics (``<year>_``), repeated on its seven rows."""
+    and per-year statistics (``<year>_``), repeated on its seven rows.
+
+    All statistics come from one count of the visits, which Spark computes once."""
+    counts = visit_counts(visits)
+    yearly = [column for y in years for column in counted_stats(f"{y}_", among=F.col("year") == y)]
     profile = (
-        store_weekday_profile(visits, sample_submission)
-        .join(store_visit_stats(visits), "air_store_id", "left")
-        .join(yearly_visit_stats_wide(visits, years), "air_store_id", "left")
+        store_weekday_grid(sample_submission)
+        .join(counts.groupBy("air_store_id", "dow").agg(*counted_stats("week_")), ["air_store_id", "dow"], "left")
+        .join(counts.groupBy("air_store_id").agg(*counted_stats("all_"), *yearly), "air_store_id", "left")
     )
     return _with_attributes(profile, store_info, sample_submission)
 

@@ -50,6 +50,30 @@ def group_stats(
     )
 
 
+def visit_counts(visits: DataFrame) -> DataFrame:
+    """Kept visits counted by store, ``dow``, ``year`` and ``visitors``: all that any set of statistics needs.
+
+    A join on these keys would drop NULL keys itself, but each in its own way, and
+    Spark shares the count among joins only if their filters are the same."""
+    return kept_visits(visits).groupBy(
+        "air_store_id", weekday_monday0("visit_date").alias("dow"), F.year("visit_date").alias("year"), "visitors"
+    ).agg(F.count(F.lit(1)).alias("n")).where("air_store_id IS NOT NULL AND dow IS NOT NULL")
+
+
+def counted_stats(prefix: str, among: Column | None = None) -> list[Column]:
+    """As ``five_stats``, from ``visit_counts`` (those where ``among`` holds)."""
+    value, n = F.col("visitors"), F.col("n")
+    if among is not None:
+        value, n = F.when(among, value), F.when(among, n)
+    return [
+        F.min(value).alias(f"{prefix}min_visitors"),
+        (F.sum(value * n) / F.sum(n)).alias(f"{prefix}mean_visitors"),
+        F.percentile(value, 0.5, F.col("n")).alias(f"{prefix}median_visitors"),
+        F.max(value).alias(f"{prefix}max_visitors"),
+        F.sum(n).alias(f"{prefix}count_observations"),
+    ]
+
+
 def weekday_visit_stats(visits: DataFrame, prefix: str = "", approx_median: bool = False) -> DataFrame:
     """Statistics per store and Monday-first weekday, over every store in the history."""
     return group_stats(

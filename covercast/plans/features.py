@@ -192,7 +192,7 @@ def dropped_reservations(spark: SparkSession, root: str) -> DataFrame:
 def reservation_features(spark: SparkSession, root: str) -> DataFrame:
     """Both channels' roll-ups and totals on every train and test row, unfilled."""
     inp = load_inputs(spark, root)
-    rows = features.train_test_rows(inp.air_visit_data, inp.sample_submission, inp.date_info)
+    rows = features.keyed_rows(inp.air_visit_data, inp.sample_submission)
     enriched = features.attach_reservations(rows, inp.air_reserve, inp.hpg_reserve, inp.store_id_relation)
     return enriched.select(
         "split", "id", "rs1_x", "rv1_x", "rs2_x", "rv2_x", "rs1_y", "rv1_y", "rs2_y", "rv2_y",

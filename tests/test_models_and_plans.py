@@ -83,3 +83,11 @@ def test_scans_read_only_needed_columns(spark, data_root):
     plan = _plan(pf.forecast_stores(spark, f"{data_root}/sf0.001"))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and all("visitors" not in line for line in schemas)
+
+
+def test_visits_are_counted_once_for_all_statistics(spark, data_root):
+    profile = pf.store_profile_extended(spark, f"{data_root}/sf0.001")
+    profile.collect()
+    plan = profile._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+    assert sum("FileScan" in line and "visit_date" in line for line in plan.splitlines()) == 1
