@@ -74,7 +74,10 @@ def air_partials(air_reserve: DataFrame) -> DataFrame:
 def hpg_mapped_partials(hpg_reserve: DataFrame, relation: DataFrame) -> DataFrame:
     """Booking-site partials per (booking-site store, day), each repeated once
     per air twin and keyed by the air store (not yet merged across twins)."""
-    per_hpg = _partials(hpg_reserve, "hpg_store_id")
+    return _mapped(_partials(hpg_reserve, "hpg_store_id"), relation)
+
+
+def _mapped(per_hpg: DataFrame, relation: DataFrame) -> DataFrame:
     rel = relation.select("air_store_id", "hpg_store_id")
     return per_hpg.join(rel, "hpg_store_id", "inner").select(
         "air_store_id", "visit_date", *PARTIAL_COLUMNS
@@ -84,8 +87,13 @@ def hpg_mapped_partials(hpg_reserve: DataFrame, relation: DataFrame) -> DataFram
 def hpg_partials(hpg_reserve: DataFrame, relation: DataFrame) -> DataFrame:
     """Booking-site partials keyed by air store: reduce per booking-site store
     and day, map through the relation, then merge stores with two twins."""
+    return merged_twins(_partials(hpg_reserve, "hpg_store_id"), relation)
+
+
+def merged_twins(per_hpg: DataFrame, relation: DataFrame) -> DataFrame:
+    """Sums and counts per booking-site store and day, mapped to air stores and merged there."""
     return (
-        hpg_mapped_partials(hpg_reserve, relation)
+        _mapped(per_hpg, relation)
         .groupBy("air_store_id", "visit_date")
         .agg(*[F.sum(c).alias(c) for c in PARTIAL_COLUMNS])
     )

@@ -28,7 +28,7 @@ from covercast.functions.columns import (
 from covercast.operators import blend, knn, models, profile, stats, visits
 from covercast.plans.features import base_features, extended_features
 from covercast.schemas import DEFAULT_YEARS, base_feature_names, extended_feature_names
-from covercast.session import checkpointed, new_run_dir, stored
+from covercast.session import checkpointed, new_run_dir, side_by_side, stored
 from covercast.sources.tables import Inputs, load_inputs, read_table
 from covercast.sources.text import read_forecast, write_feature_tables, write_forecast, write_text
 
@@ -306,8 +306,7 @@ def ensemble_forecast(spark: SparkSession, root: str, out_dir: str | None = None
     out = out_dir or new_run_dir(spark, "ensemble_forecast")
     prep = prepare(spark, root, "extended")
     write_feature_tables(prep.table.drop("label", "qrow"), f"{out}/features")
-    gbt_train, gbt_test = _gbt(prep)
-    knn_train, knn_test = _knn_scores(prep, on_train=True)
+    (gbt_train, gbt_test), (knn_train, knn_test) = side_by_side(lambda: _gbt(prep), lambda: _knn_scores(prep))
     errors = models.training_error(gbt_train, "gbt").unionByName(models.training_error(knn_train, "knn"))
     avg = _average([gbt_test, knn_test], ("qrow", "id"))
     return _write_outputs(spark, "ensemble_forecast", models.to_forecast(avg), errors, out)
@@ -315,8 +314,7 @@ def ensemble_forecast(spark: SparkSession, root: str, out_dir: str | None = None
 
 def ensemble_training_error(spark: SparkSession, root: str) -> DataFrame:
     prep = prepare(spark, root, "extended")
-    gbt_train, _ = _gbt(prep)
-    knn_train, _ = _knn_scores(prep, on_train=True)
+    (gbt_train, _), (knn_train, _) = side_by_side(lambda: _gbt(prep), lambda: _knn_scores(prep))
     knn_train = knn_train.select("qrow", "prediction")
     avg = _average([gbt_train, knn_train], ("qrow", "label"))
     return models.training_error(avg, "ensemble")
@@ -325,7 +323,7 @@ def ensemble_training_error(spark: SparkSession, root: str) -> DataFrame:
 def three_model_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees, 4-NN and the forest on the base features, averaged in log space."""
     prep = prepare(spark, root, "base")
-    _, gbt_test = _gbt(prep)
-    _, forest_test = _forest(prep)
-    _, knn_test = _knn_scores(prep, on_train=False)
+    (_, gbt_test), (_, forest_test), (_, knn_test) = side_by_side(
+        lambda: _gbt(prep), lambda: _forest(prep), lambda: _knn_scores(prep, on_train=False)
+    )
     return models.to_forecast(_average([gbt_test, knn_test, forest_test], ("qrow", "id")))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,7 +60,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def side_by_side(*steps: Callable) -> list:
+    """Results of independent steps, each a function without arguments that runs Spark jobs.
+
+    Fitting trees takes many short jobs, one after another. Steps that run
+    together use the cores which each of them leaves idle."""
+    inherit = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inherit(step)) for step in steps]
+        return [one.result() for one in running]
+
+
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -65,6 +81,11 @@ def ship_package(spark: SparkSession) -> None:
     Writes the package as a zip to the shared folder, whatever store that is
     in, and adds it with ``addPyFile``, once per application.
     """
+    with _SHIPPING:
+        _ship(spark)
+
+
+def _ship(spark: SparkSession) -> None:
     import io
     import os
     import zipfile
