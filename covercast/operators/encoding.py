@@ -2,12 +2,10 @@
 sorted distinct values of the fitted rows (binary, i.e. code-point, order;
 case, spaces and accents make values distinct). NULL text gets a NULL code.
 
-The rank is computed without funnelling the values through one task or the
-driver: distinct values are bucketed by their first two characters (a pure
-function of the value, so reruns agree), numbered inside each bucket, and
-shifted by the number of values in all earlier buckets (a table with one
-row per bucket). Bucket order agrees with string order because Spark
-compares strings by code point and a missing second character sorts first.
+The rank is computed without bringing the values to one task or to Spark's
+driver: distinct values are sorted over ranges of about equal size, numbered
+inside each range, and shifted by the number of values in all earlier ranges.
+Spark compares strings by code point, so this order is the codes' order.
 """
 
 from __future__ import annotations
@@ -15,33 +13,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from covercast.session import stored
 
 
 def rank_codes(values: DataFrame, column: str, code_column: str = "code") -> DataFrame:
-    """``(column, code_column)`` for each distinct non-NULL value of ``column``."""
-    v = F.col(column)
-    distinct = (
-        values.select(column)
-        .where(v.isNotNull())
-        .distinct()
-        .withColumn("_b1", F.substring(v, 1, 1))
-        .withColumn("_b2", F.substring(v, 2, 1))
-    )
-    local = distinct.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_b1", "_b2").orderBy(column)) - 1
-    )
-    sizes = distinct.groupBy("_b1", "_b2").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_b1",
-        "_b2",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_b1", "_b2").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast("long"),
-        ).alias("_offset"),
+    """``(column, code_column)`` for each distinct non-NULL value of ``column``.
+
+    The sorted values are stored first: ranges are drawn from a sample, and both
+    the numbers and the shifts must come from the same ones."""
+    ranges = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
+    placed = stored(
+        distinct.repartitionByRange(ranges, column).sortWithinPartitions(column).select(
+            column,
+            F.spark_partition_id().alias("_range"),
+            # The lower 33 bits number the rows of a partition.
+            (F.monotonically_increasing_id() % (1 << 33)).alias("_place"),
+        ),
+        "ranks",
     )
-    return local.join(offsets, ["_b1", "_b2"]).select(
-        column, (F.col("_local") + F.col("_offset")).cast("int").alias(code_column)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row a range
+    shifts = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_shift")
     )
+    return placed.join(shifts, "_range").select(column, (F.col("_place") + F.col("_shift")).cast("int").alias(code_column))
 
 
 def encode_column(df: DataFrame, column: str, codes: DataFrame) -> DataFrame:
