@@ -17,6 +17,7 @@ from covercast.functions.columns import (
     restore_target,
 )
 from covercast.operators.blend import average_log_predictions
+from covercast.operators.encoding import rank_codes
 from covercast.sources.ingest import ingest_inputs, read_ingested
 from covercast.sources.tables import SchemaMismatch, bind_by_name
 from covercast.sources.text import read_forecast, write_forecast
@@ -170,3 +171,11 @@ def test_saved_forecasts_are_blended_by_id(spark, scratch):
     assert rows == {("arithmetic", "a"): 5.0, ("geometric", "a"): 4.0, ("harmonic", "a"): 3.2,
                     ("arithmetic", "c"): 1.5, ("geometric", "c"): 0.0, ("harmonic", "c"): 0.0}
     assert read_forecast(spark, f"{scratch}/out/geometric").count() == 2
+
+
+def test_label_codes_are_ranks_by_code_point(spark):
+    labels = [f"Tokyo {i}" for i in range(500)] + ["", " Tokyo", "tokyo", "Tōkyō", "東京", "T"]
+    rows = spark.createDataFrame([(label,) for label in labels * 2 + [None]], "name string")
+    codes = {row["name"]: row["code"] for row in rank_codes(rows, "name").collect()}
+    assert codes == {label: i for i, label in enumerate(sorted(labels))}
+    assert rank_codes(rows.limit(0), "name").count() == 0
