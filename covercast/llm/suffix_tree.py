@@ -1,21 +1,24 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 A state of the tree is a context of up to ``depth`` preceding words. A context
-is kept if it is frequent and its next-word distribution diverges from that of
-its shorter suffix by more than the cost of storing it. A word is scored in
-the longest kept suffix of what precedes it; each state's distribution is
-smoothed with its parent's, down to the word frequencies at the root.
-
-Word frequencies cover the whole vocabulary and stay distributed. Only words,
-contexts and continuations above a fixed share of all tokens enter the tree.
-Shares sum to one, so the tree has at most ``1 / share`` entries a level
-however large the corpus, and it can be sent to every executor. What a rare
-word adds to a text's score is joined in from the distributed vocabulary.
+is kept if its next-word distribution diverges from that of its shorter suffix
+by more than the cost of storing it. A word is scored in the longest kept suffix
+of what precedes it; each state's distribution is smoothed with its parent's,
+down to the word frequencies at the root.
+
+Runs of words ("grams") that occur at least ``least`` times are counted and tested,
+whatever the size of the corpus. Words, states and continuations are distributed
+tables that grow with it. A text's score is a sum over its grams: a state scales
+the probability of any next word, and a listed continuation adds to that. So
+scoring joins one table of weights to the grams of the texts. Only speed depends on
+what is sent to every executor: the weights of the most frequent grams, at most
+``1 / SENT_SHARE`` of each length, and a bitmap of fixed size that rules out most
+grams without a weight.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,179 +31,161 @@ from covercast.session import ship_package
 
 END = np.uint64(0x0E0D)  # stands after the last word of every text
 BEGIN = np.uint64(0xB0B0)  # context before the first word
+SENT_SHARE = 1e-7
+GRAMS_PER_PART = 1_000_000
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
-@dataclass
-class Level:
-    """States with contexts of one length, sorted by context; continuations sorted by key."""
-
-    state: np.ndarray
-    total: np.ndarray
-    left: np.ndarray  # weight given to the parent's distribution
-    key: np.ndarray
-    count: np.ndarray
-
-
 @dataclass
 class SuffixTree:
+    """``weights`` has ``gram``, its count ``n`` and the log10 ``weight`` it adds to a text that holds it."""
+
     tokens: int
     distinct: int
-    word: np.ndarray
-    count: np.ndarray
-    levels: list[Level] = field(default_factory=list)
+    weights: DataFrame
 
     @property
     def norm(self) -> float:
         return self.tokens + 0.5 * (self.distinct + 1)
 
 
-def _find(table: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of ``x`` in the sorted ``table``, and whether each is there."""
-    if not len(table):
-        return np.zeros(len(x), np.int64), np.zeros(len(x), bool)
-    at = np.minimum(np.searchsorted(table, x), len(table) - 1)
-    return at, table[at] == x
-
-
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts with END after each text, and each text's first token."""
     words = find_words(texts, fold=LOWER)
     return np.insert(words.hashes(), words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def _contexts(tokens: np.ndarray, first: np.ndarray, depth: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashes of the 1 to ``depth`` tokens before each token, and each token's place in its text.
+def _pair(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The hash of a gram, from the grams without its last and without its first word."""
+    return mix(prefix * _ODD ^ suffix)
+
 
-    BEGIN precedes a text; contexts that would reach further back are
-    meaningless (a token at place i has contexts of up to i + 1).
+def _grams(tokens: np.ndarray, first: np.ndarray, length: int):
+    """For lengths from 2 on: each gram's last token, the gram, its prefix and its suffix.
+
+    BEGIN precedes a text; no gram reaches further back.
     """
     place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-    before = []
-    for back in range(1, depth + 1):
-        shifted = np.concatenate([np.zeros(min(back, len(tokens)), np.uint64), tokens[:-back]])
-        before.append(np.where(place >= back, shifted, BEGIN))
-    contexts = []
-    for length in range(1, depth + 1):
-        value = np.zeros(len(tokens), np.uint64)
-        for token in before[length - 1 :: -1]:
-            value = _followed(value, token)
-        contexts.append(value)
-    return contexts, place
-
-
-def _followed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The hash of a context extended by the word that follows it."""
-    return mix(context * _ODD + word)
-
-
-def _counted(parts: list[tuple[np.ndarray, ...]]) -> list[tuple[np.ndarray, ...]]:
-    """Sum the last column over equal leading columns."""
+    gram = tokens
+    for size in range(2, length + 1):
+        prefix = np.concatenate([gram[:1], gram[:-1]])
+        if size == 2:
+            prefix[first[:-1]] = BEGIN
+        suffix, gram = gram, _pair(prefix, gram)
+        at = np.flatnonzero(place >= size - 2)
+        yield at, gram[at], prefix[at], suffix[at]
+
+
+def _counted(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Sum the last column over equal values of the first, and sort by it."""
     columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
-    order = np.lexsort(columns[-2::-1])
+    order = np.argsort(columns[0])
     columns = [x[order] for x in columns]
-    new = np.ones(len(order), bool)
-    new[1:] = np.any([x[1:] != x[:-1] for x in columns[:-1]], axis=0)
-    at = np.flatnonzero(new)
-    return [(*[x[at] for x in columns[:-1]], np.add.reduceat(columns[-1], at))] if len(at) else []
-
-
-def _batches(parts: list[tuple[np.ndarray, ...]], names: list[str]):
-    for columns in parts:
-        for i in range(0, len(columns[0]), 100_000):
-            arrays = [pa.array(x[i : i + 100_000].astype(np.int64, copy=False)) for x in columns]
-            yield pa.RecordBatch.from_arrays(arrays, names)
+    at = np.flatnonzero(np.append(True, columns[0][1:] != columns[0][:-1])[: len(order)])
+    return (*[x[at] for x in columns[:-1]], np.add.reduceat(columns[-1], at) if len(at) else columns[-1])
 
 
 def _count_words(batches):
     parts, pending = [], 0
     for batch in text_slices(batches):
-        word, n = np.unique(_tokens(batch.column("text"))[0], return_counts=True)
-        parts.append((word.view(np.int64), n))
-        pending += len(word)
+        parts.append(np.unique(_tokens(batch.column("text"))[0], return_counts=True))
+        pending += len(parts[-1][0])
         if pending > 4_000_000:
-            parts, pending = _counted(parts), 0
-    yield from _batches(_counted(parts) if parts else [], ["word", "n"])
+            parts, pending = [_counted(parts)], 0
+    if parts:
+        word, n = _counted(parts)
+        for i in range(0, len(word), 100_000):
+            arrays = [pa.array(word[i : i + 100_000].view(np.int64)), pa.array(n[i : i + 100_000])]
+            yield pa.RecordBatch.from_arrays(arrays, ["word", "n"])
 
 
-def _count_next(tree_sent, candidates_sent, depth: int):
-    """Counts of frequent words after candidate contexts of length ``depth``.
+def _count_grams(length: int, n_parts: int, frequent_sent):
+    """Counts of the grams of one length, packed into one row for each range of gram hashes.
 
-    Each row also names the context's shorter suffixes.
+    Grams with a prefix or suffix that the bitmap rules out are left out.
     """
-    names = [*(f"c{i}" for i in range(1, depth + 1)), "word", "n"]
+
+    def packed(held):
+        gram, prefix, suffix, n = _counted(held)
+        part = (gram >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)
+        cut = np.searchsorted(part, np.arange(n_parts + 1, dtype=np.uint64))
+        blobs = [
+            pa.Array.from_buffers(pa.binary(), n_parts, [None, pa.py_buffer((cut * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
+            for x in (prefix, suffix, n.astype(np.uint32))
+        ]
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(n_parts)), *blobs], ["part", "prefix", "suffix", "n"])
 
     def run(batches):
-        tree, candidates = tree_sent.value, candidates_sent.value
-        parts, pending = [], 0
+        held, pending = [], 0
         for batch in text_slices(batches):
-            tokens, first = _tokens(batch.column("text"))
-            contexts, place = _contexts(tokens, first, depth)
-            ok = (place >= depth - 1) & _find(candidates, contexts[-1])[1] & _find(tree.word, tokens)[1]
-            parts += _counted([(*[x[ok].view(np.int64) for x in (*contexts, tokens)], np.ones(ok.sum(), np.int64))])
-            pending += len(parts[-1][0]) if parts else 0
+            *_, (_, *columns) = _grams(*_tokens(batch.column("text")), length)
+            if frequent_sent:
+                ok = _marked(frequent_sent.value, columns[1]) & _marked(frequent_sent.value, columns[2])
+                columns = [x[ok] for x in columns]
+            held.append((*columns, np.ones(len(columns[0]), np.uint32)))
+            pending += len(columns[0])
             if pending > 4_000_000:
-                parts, pending = _counted(parts), 0
-        yield from _batches(_counted(parts) if parts else [], names)
+                yield packed(held)
+                held, pending = [], 0
+        if pending:
+            yield packed(held)
 
-    return names, run
+    return run
 
 
-def _key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(context * _ODD ^ word)
+def _merge_grams(least: int):
+    def run(table: pa.Table) -> pa.Table:
+        prefix, suffix, n = (
+            np.frombuffer(b"".join(table[name].to_pylist()), kind)
+            for name, kind in (("prefix", np.uint64), ("suffix", np.uint64), ("n", np.uint32))
+        )
+        columns = _counted([(_pair(prefix, suffix), prefix, suffix, n.astype(np.int64))])
+        kept = columns[-1] >= least
+        return pa.table([pa.array(x[kept].view(np.int64)) for x in columns], ["gram", "prefix", "suffix", "n"])
 
+    return run
 
-def _probability(tree: SuffixTree, tokens: np.ndarray, contexts: list[np.ndarray], place: np.ndarray | None = None):
-    """Each token's root and tree probability, and whether the root lists it as frequent.
 
-    For other tokens the root counts as 1: their own root probability is a
-    factor of the result, for the caller to multiply in.
-    """
-    at, frequent = _find(tree.word, tokens)
-    root = np.where(frequent, (tree.count[at] + 0.5) / tree.norm, 1.0) if len(tree.word) else np.ones(len(tokens))
-    p, where = root.copy(), np.arange(len(tokens))
-    for length, (level, context) in enumerate(zip(tree.levels, contexts, strict=False), 1):
-        if place is not None:
-            where = where[place[where] >= length - 1]
-        at, found = _find(level.state, context[where])
-        where, at = where[found], at[found]
-        entry, listed = _find(level.key, _key(context[where], tokens[where]))
-        count = np.where(listed, level.count[entry], 0) if len(level.key) else 0
-        p[where] = (count + level.left[at] * p[where]) / (level.total[at] + 1.0)
-    return root, p, frequent
-
-
-def _level(tree: SuffixTree, rows, totals: tuple[np.ndarray, np.ndarray], parent: np.ndarray) -> Level:
-    """Keep the contexts whose continuations diverge enough from the parent's distribution.
-
-    ``rows`` are (context, word, n) sorted by context, ``parent`` the parent
-    state's probability of each row's word. A context stays if its
-    log-likelihood gain exceeds half a log of the corpus size an entry.
+def _bitmap(grams: DataFrame) -> np.ndarray:
+    """2**27 bits, one of them set for each gram."""
+    rows = grams.groupBy(F.expr("shiftrightunsigned(gram, 43)").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, int(gram & 63)))").alias("bits")
+    ).toArrow()
+    out = np.zeros(1 << 21, np.uint64)
+    out[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def _marked(bitmap: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    return (bitmap[gram >> np.uint64(43)] >> (gram & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _states(rows: DataFrame, grams: DataFrame, tokens: int) -> DataFrame:
+    """The contexts whose continuations diverge enough from the parent's distribution.
+
+    ``rows`` are continuations with their ``prefix``, count ``n`` and parent's
+    probability ``p``. A context stays if its log-likelihood gain exceeds half a
+    log of the corpus size an entry. ``rest`` is the weight of the parent's distribution.
     """
-    context, word, n = rows
-    state, at, size = np.unique(context, return_index=True, return_counts=True)
-    if not len(state):
-        return Level(*[np.zeros(0, t) for t in (np.uint64, float, float, np.uint64, np.int64)])
-    listed = np.add.reduceat(n, at).astype(float)
-    total = np.maximum(totals[1][_find(totals[0], state)[0]], listed)
-    gain = np.add.reduceat(n * np.log(n / np.repeat(total, size) / parent), at)
-    rest, rest_parent = total - listed, np.maximum(1 - np.add.reduceat(parent, at), 1e-12)
-    gain += np.where(rest > 0, rest * np.log(np.maximum(rest, 1) / total / rest_parent), 0)
-    kept = gain > 0.5 * size * np.log(max(tree.tokens, 2))
-    of_kept = np.repeat(kept, size)
-    key = _key(context[of_kept], word[of_kept])
-    order = np.argsort(key)
-    return Level(state[kept], total[kept], (rest + 1.0)[kept], key[order], n[of_kept][order])
-
-
-def fit_suffix_tree(
-    texts: DataFrame, depth: int = 2, entry_share: float = 5e-7, context_share: float = 1e-5
-) -> tuple[SuffixTree, DataFrame]:
+    sums = rows.groupBy("prefix").agg(
+        F.sum("n").alias("listed"), F.count("*").alias("size"), F.sum("p").alias("mass"),
+        F.sum(F.col("n") * F.log(F.col("n") / F.col("p"))).alias("gain"),
+    )
+    rest = F.col("total") - F.col("listed")
+    unlisted = F.when(rest > 0, rest * F.log(rest / F.col("total") / F.greatest(1 - F.col("mass"), F.lit(1e-12))))
+    gain = F.col("gain") - F.col("listed") * F.log("total") + F.coalesce(unlisted, F.lit(0.0))
+    return (
+        sums.join(grams.select(F.col("gram").alias("prefix"), F.col("n").alias("total")), "prefix")
+        .filter(gain > 0.5 * F.col("size") * float(np.log(max(tokens, 2))))
+        .select("prefix", "total", (rest + 1.0).alias("rest"))
+    )
+
+
+def fit_suffix_tree(texts: DataFrame, depth: int = 2, least: int = 2) -> tuple[SuffixTree, DataFrame]:
     """Learn from the column ``text``; returns the tree and the vocabulary (``word`` hash, ``n``).
 
-    A word or continuation needs at least ``entry_share`` of all tokens (and
-    two occurrences) to enter the tree, a context ``context_share``. Null texts
-    count as empty: they hold the end token only. Without texts the tree is
+    Contexts and continuations need ``least`` occurrences to enter the tree. Null
+    texts count as empty: they hold the end token only. Without texts the tree is
     empty and every token equally unknown.
     """
     spark = texts.sparkSession
@@ -211,66 +196,76 @@ def fit_suffix_tree(
         "vocabulary",
     )
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = vocabulary.filter(F.col("n") >= entry_share * tokens).toPandas()
-    word = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(word)
-    tree = SuffixTree(tokens, distinct, word[order], frequent["n"].to_numpy(np.int64)[order])
-
-    ends = tree.count[tree.word == END]
-    inner = tree.word != END
-    context = _followed(np.zeros(1, np.uint64), np.append(tree.word[inner], BEGIN))
-    n = np.append(tree.count[inner], ends.sum())
-    for length in range(1, depth + 1):
-        order = np.argsort(context)
-        context, n = context[order], n[order]
-        candidates = context[n >= max(2, context_share * tokens)]
-        if not len(candidates):
-            break
-        send = spark.sparkContext.broadcast
-        names, run = _count_next(send(tree), send(candidates), length)
-        rows = (
-            texts.mapInArrow(run, ", ".join(f"{x} long" for x in names))
-            .groupBy(*names[:-1])
-            .agg(F.sum("n").alias("n"))
-            .filter(F.col("n") >= max(2, entry_share * tokens))
-            .toPandas()
+    weights = spark.createDataFrame([], "gram long, n long, weight double")
+    tree = SuffixTree(tokens, distinct, weights)
+    begin = vocabulary.filter(F.col("word") == int(END)).select(F.lit(int(BEGIN)).cast("long").alias("word"), "n")
+    grams = vocabulary.union(begin).filter(F.col("n") >= least).select(
+        F.col("word").alias("gram"), "n", ((F.col("n") + 0.5) / tree.norm).alias("p")
+    )
+    n_parts, frequent = tokens // GRAMS_PER_PART + 1, None
+    for length in range(2, depth + 2 if tokens else 2):
+        counted = (
+            texts.mapInArrow(_count_grams(length, n_parts, frequent), "part long, prefix binary, suffix binary, n binary")
+            .groupBy("part")
+            .applyInArrow(_merge_grams(least), "gram long, prefix long, suffix long, n long")
+        )
+        parents = grams.select(F.col("gram").alias("suffix"), "p")
+        rows = written(counted.join(parents, "suffix").drop("suffix"), "grams")
+        states = written(_states(rows, grams, tokens), "states")
+        parent = F.col("rest") * F.col("p")
+        grams = rows.join(states, "prefix", "left" if length <= depth else "inner").select(
+            "gram", "n",
+            F.coalesce((F.col("n") + parent) / (F.col("total") + 1), "p").alias("p"),
+            F.log10(1 + F.col("n") / parent).alias("weight"),
         )
-        *contexts, word = (rows[x].to_numpy(np.int64).view(np.uint64) for x in names[:-1])
-        order = np.lexsort([word, contexts[-1]])
-        contexts, word, k = [x[order] for x in contexts], word[order], rows["n"].to_numpy(np.int64)[order]
-        parent = _probability(tree, word, contexts[:-1])[1]
-        tree.levels.append(_level(tree, (contexts[-1], word, k), (context, n), parent))
-        inner = word != END
-        context, n = _followed(contexts[-1][inner], word[inner]), k[inner]
+        if length <= depth:  # the next length needs them several times
+            grams = written(grams, "continuations")
+        weights = weights.union(
+            states.select("prefix", "total", F.log10(F.col("rest") / (F.col("total") + 1)))
+        ).union(grams.filter("weight IS NOT NULL").select("gram", "n", "weight"))
+        if length <= depth:
+            frequent = spark.sparkContext.broadcast(_bitmap(grams))
+    tree.weights = weights
     return tree, vocabulary
 
 
-def _score(tree_sent):
+def _score(frequent_sent, weighted_sent, depth: int, unknown: float):
+    """Sums over the frequent grams of each text, and its other grams that may have a weight."""
+
     def run(batches):
-        tree = tree_sent.value
+        gram, known, base, weight = frequent_sent.value
         for batch in text_slices(batches):
             tokens, first = _tokens(batch.column("text"))
-            contexts, place = _contexts(tokens, first, max(1, len(tree.levels)))
-            root, p, frequent = _probability(tree, tokens, contexts, place)
-            rare = np.insert(np.cumsum(~frequent), 0, 0)[first].astype(np.int32)
+            n = len(first) - 1
+            text = np.repeat(np.arange(n), np.diff(first))
+            sums = [np.zeros(n), np.diff(first) * unknown, np.diff(first) * unknown]
+            rare = []
+            begin = (np.arange(n), np.full(n, BEGIN))
+            for of, x in (begin, (text, tokens), *((text[at], x) for at, x, *_ in _grams(tokens, first, depth + 1))):
+                weighted = _marked(weighted_sent.value, x)
+                of, x = of[weighted], x[weighted]
+                at = np.minimum(np.searchsorted(gram, x), max(len(gram) - 1, 0))
+                found = gram[at] == x if len(gram) else np.zeros(len(x), bool)
+                for total, column in zip(sums, (known, base, weight), strict=True):
+                    total += np.bincount(of[found], column[at[found]], n)
+                rare.append((of[~found], x[~found]))
+            of, x = (np.concatenate(c) for c in zip(*rare, strict=True))
+            order = np.argsort(of, kind="stable")
+            cut = np.searchsorted(of[order], np.arange(n + 1)).astype(np.int32)
             columns = {
-                "n_tokens": np.diff(first),
-                "n_frequent": np.add.reduceat(frequent.astype(np.int64), first[:-1]),
-                "base": np.add.reduceat(np.log10(root), first[:-1]),
-                "tree": np.add.reduceat(np.log10(p), first[:-1]),
-                "rare": pa.ListArray.from_arrays(rare, tokens[~frequent].view(np.int64)),
+                "n_tokens": pa.array(np.diff(first)),
+                "n_frequent": pa.array(sums[0].astype(np.int64)),
+                "base": pa.array(sums[1]),
+                "tree": pa.array(sums[2]),
+                "rare": pa.ListArray.from_arrays(cut, x[order].view(np.int64)),
             }
-            kept = [n for n in batch.schema.names if n != "text"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in kept), *(pa.array(x) if isinstance(x, np.ndarray) else x for x in columns.values())],
-                [*kept, *columns],
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns.values()], ["doc_id", *columns])
 
     return run
 
 
-def suffix_tree_scores(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> DataFrame:
-    """Score every text with a fitted tree.
+def suffix_tree_scores(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame, depth: int = 2) -> DataFrame:
+    """Score every text with a tree fitted with the same ``depth``.
 
     ``docs`` has ``doc_id`` and ``text``; each row is scored on its own, also if
     its id repeats or is null. Returns ``doc_id``, ``n_tokens`` (words and the end),
@@ -280,25 +275,38 @@ def suffix_tree_scores(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame)
     spark = docs.sparkSession
     ship_package(spark)
     kind = docs.schema["doc_id"].dataType.simpleString()
+    above_unknown = F.log10(2 * F.col("n") + 1)
+    words = vocabulary.select(F.col("word").alias("gram"), "n", above_unknown.alias("base"), above_unknown.alias("weight"))
+    weights = written(
+        words.union(tree.weights.select("gram", "n", F.lit(None).cast("double"), "weight"))
+        .groupBy("gram")
+        .agg(F.max("n").alias("n"), F.sum("base").alias("base"), F.sum("weight").alias("weight")),
+        "weights",
+    )
+    is_frequent = F.col("n") >= SENT_SHARE * tree.tokens
+    frequent = weights.filter(is_frequent).toArrow()
+    gram = frequent["gram"].to_numpy().view(np.uint64)
+    base = frequent["base"].to_numpy()
+    order = np.argsort(gram)
+    columns = (gram, ~np.isnan(base), np.nan_to_num(base), frequent["weight"].to_numpy())
+    rare = weights.filter(~is_frequent)
+    send = spark.sparkContext.broadcast
     scored = docs.select("doc_id", "text").mapInArrow(
-        _score(spark.sparkContext.broadcast(tree)),
+        _score(send(tuple(x[order] for x in columns)), send(_bitmap(weights)), depth, float(np.log10(0.5 / tree.norm))),
         f"doc_id {kind}, n_tokens long, n_frequent long, base double, tree double, rare array<long>",
     )
     scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "tree-scores")
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(vocabulary, "word", "left")
+    sums = (
+        scored.select("row", F.explode("rare").alias("gram"))
+        .join(rare, "gram")
         .groupBy("row")
-        .agg(
-            F.count("n").alias("n_rare"),
-            F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / tree.norm)).alias("log_p"),
-        )
+        .agg(F.count("base").alias("n_rare"), F.sum("base").alias("rare_base"), F.sum("weight").alias("rare_weight"))
     )
-    log_p = F.coalesce("log_p", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
+    return scored.drop("rare").join(sums, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (F.col("base") + log_p).alias("base_score"),
-        (F.col("tree") + log_p).alias("score"),
+        plus("n_frequent", "n_rare").alias("n_known"),
+        plus("base", "rare_base").alias("base_score"),
+        plus("tree", "rare_weight").alias("score"),
     )

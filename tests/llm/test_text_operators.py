@@ -105,7 +105,10 @@ def test_suffix_tree_scores(docs, texts):
         assert rows[i]["n_known"] == sum(t in counts for t in x)
         base = sum(math.log10((counts[t] + 0.5) / (n + 0.5 * (v + 1))) for t in x)
         assert rows[i]["base_score"] == pytest.approx(base)
-    assert len(tree.levels) == 2 and len(tree.levels[0].state)
+    # States have negative weights; those of two words are grams of the second length.
+    states = {r["gram"] for r in tree.weights.filter("weight < 0").collect()}
+    words = {r["word"] for r in vocabulary.collect()} | {int(suffix_tree.BEGIN)}
+    assert states & words and states - words
 
 
 def test_suffix_tree_gives_a_distribution_and_learns_order(spark):
@@ -115,16 +118,34 @@ def test_suffix_tree_gives_a_distribution_and_learns_order(spark):
     rows = by_id(suffix_tree.suffix_tree_scores(df, tree, vocabulary))
     assert rows[201]["score"] > rows[201]["base_score"] > rows[200]["score"]
     # After "a b", the probabilities of all known words, the end and one unknown word add up to one.
-    words = ["a", "b", "c", "d", "", "unknown"]
+    weights = Counter()
+    for r in tree.weights.collect():
+        weights[r["gram"]] += r["weight"]
+    counts = {r["word"]: r["n"] for r in vocabulary.collect()}
+    signed = lambda x: int(np.uint64(x).view(np.int64))
     total = 0.0
-    for w in words:
+    for w in ["a", "b", "c", "d", "", "unknown"]:
         tokens, first = suffix_tree._tokens(pa.array([f"a b {w}"]))
-        contexts, place = suffix_tree._contexts(tokens, first, 2)
-        _, p, frequent = suffix_tree._probability(tree, tokens, contexts, place)
-        total += p[2] * (1 if frequent[2] else 0.5 / tree.norm)
+        (_, pairs, *_), (_, triples, *_) = suffix_tree._grams(tokens, first, 3)
+        state = {r["gram"]: r["weight"] for r in tree.weights.filter("weight < 0").collect()}
+        log_p = math.log10((counts.get(signed(tokens[2]), 0) + 0.5) / tree.norm)
+        log_p += state.get(signed(tokens[1]), 0) + state.get(signed(pairs[1]), 0)  # contexts "b" and "a b"
+        log_p += weights[signed(pairs[2])] - state.get(signed(pairs[2]), 0) + weights[signed(triples[1])]
+        total += 10**log_p
     assert total == pytest.approx(1, abs=1e-9)
 
 
+def test_suffix_tree_tests_the_same_contexts_in_a_large_corpus(spark):
+    # Made-up words: 30 texts with a fixed order, then the same among five million other words.
+    order = spark.range(30).selectExpr("id AS doc_id", "'red green blue' AS text")
+    other = spark.range(500).selectExpr("id + 100 AS doc_id", "repeat('grey ', 10000) AS text")
+    for df in (order, order.union(other)):
+        tree, vocabulary = suffix_tree.fit_suffix_tree(df)
+        row = suffix_tree.suffix_tree_scores(order.limit(1), tree, vocabulary).first()
+        assert row["score"] > row["base_score"] + 1.5
+        assert row["score"] > -4
+
+
 def test_suffix_tree_without_training_texts(odd_docs):
     tree, vocabulary = suffix_tree.fit_suffix_tree(odd_docs.filter("false"))
     rows = suffix_tree.suffix_tree_scores(odd_docs, tree, vocabulary).collect()
