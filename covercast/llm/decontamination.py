@@ -3,11 +3,16 @@
 Against a whole long document a short item's resemblance is close to zero, so
 MinHash would miss it. Items are therefore partitioned by size (up to 16, 32, 64
 ... shingles), and each partition searches stretches of text not much longer than
-its items. Wherever an item stands, one stretch holds all of it, and the two
-resemble each other by at least a fifth. An item and a stretch that agree in any
-of 64 minimum hashes are candidates: a contained item is missed with a chance
-below one in a million. Candidates are verified by exact containment: the share
-of the item's distinct shingles that the document has.
+its items. Wherever an item stands, one stretch holds all of it. An item and a
+stretch that agree in any of 64 minimum hashes are candidates. The two resemble
+each other by a quarter or more if the item is there whole, so it is missed with
+a chance below one in a million. Candidates are verified by exact
+containment: the share of the item's distinct shingles that the document has.
+
+Items with few distinct shingles, for their length or at all, resemble a stretch
+too little for that. A document that holds such an item lacks so few of its
+shingles that it must have one of a chosen few, and these are looked up directly:
+none is missed. Items of fewer words than a shingle are looked up as whole runs.
 
 Items are a fixed query set. They are sent to all tasks in groups of bounded
 size, and each group is one pass over the documents.
@@ -28,6 +33,7 @@ SHINGLE = 5
 CONTAINMENT = 0.8
 HASHES = 64
 BLOCK = 16  # shingles; stretches begin at multiples of it
+FEW = 16  # distinct shingles, up to which an item is looked up by some of them
 ITEMS_PER_PASS = 20_000
 _FACTORS = np.random.default_rng(7).integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -52,19 +58,47 @@ def shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarr
     return runs[order], np.searchsorted(text[order], np.arange(len(texts) + 1))
 
 
+class Lookup:
+    """Items by hashes; an item can have several, and a hash several items."""
+
+    def __init__(self, pairs: list[tuple[int, int]]):
+        pairs = sorted(pairs)
+        self.hashes = np.array([x for x, _ in pairs], np.uint64)
+        self.items = np.array([x for _, x in pairs], np.int64)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``hashes`` and the items found there."""
+        a, b = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+        at = np.flatnonzero(b > a)
+        times = (b - a)[at]
+        which = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(a[at], times)
+        return np.repeat(at, times), self.items[which]
+
+
 class Items:
     """A group of test items, partitioned by size, with their minimum hashes."""
 
     def __init__(self, ids: list, texts: list[str]):
+        words = find_words(pa.array(texts, pa.string()), NOT_ALNUM, LOWER).counts
         hashes, first = shingles(pa.array(texts, pa.string()))
         sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
         kept = [i for i, x in enumerate(sets) if len(x)]
         self.ids, self.sets = [ids[i] for i in kept], [sets[i] for i in kept]
-        places = np.diff(first)[kept]
+        places, words = np.diff(first)[kept], words[kept]
+        self.runs = {}
+        for n in np.unique(words[words < SHINGLE]).tolist():
+            own = np.flatnonzero(words == n)
+            runs, _ = shingles(pa.array([texts[kept[i]] for i in own], pa.string()), n)
+            self.runs[n] = Lookup(list(zip(runs.tolist(), own.tolist(), strict=True)))
+        distinct = np.array([len(x) for x in self.sets], np.int64)
+        few = (words >= SHINGLE) & ((distinct <= FEW) | (2 * distinct < places))
+        spare = distinct - np.ceil(CONTAINMENT * distinct - 1e-9).astype(int)  # shingles that a document may lack
+        self.few = Lookup([(x, i) for i in np.flatnonzero(few).tolist() for x in self.sets[i][: spare[i] + 1].tolist()])
         size = np.maximum(np.ceil(np.log2(np.maximum(places, 1) / BLOCK)), 0).astype(int)
         self.parts = {}
-        for part in np.unique(size):
-            own = np.flatnonzero(size == part)
+        large = (words >= SHINGLE) & ~few
+        for part in np.unique(size[large]):
+            own = np.flatnonzero(large & (size == part))
             least = np.array([[(self.sets[i].astype(np.uint32) * f).min() for i in own] for f in _FACTORS])
             order = np.argsort(least, axis=1)
             low = np.zeros((HASHES, 65536), bool)
@@ -72,15 +106,16 @@ class Items:
             self.parts[int(part)] = (np.take_along_axis(least, order, 1), own[order], low)
 
     def candidates(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """(text, item) pairs that share a minimum hash in some stretch."""
+        """(text, item) pairs that share a minimum hash in some stretch, or a looked-up shingle."""
         n = np.diff(first)
         blocks = -(-n // BLOCK)
         begin = np.cumsum(blocks) - blocks
         text = np.repeat(np.arange(len(n)), blocks)
         place = (np.arange(blocks.sum()) - begin[text]) * BLOCK + np.arange(BLOCK)[:, None]
         grid = hashes[np.minimum(place, n[text] - 1) + first[text]].astype(np.uint32)
-        found = [np.zeros(0, np.int64)]
-        for j, factor in enumerate(_FACTORS):
+        at, items = self.few.find(hashes)
+        found = [(np.searchsorted(first, at, "right") - 1) * len(self.ids) + items]
+        for j, factor in enumerate(_FACTORS if self.parts else []):
             one = (grid * factor).min(axis=0)
             many, width = one, 1  # minima over ``width`` blocks from each block on
             for part in range(max(self.parts, default=-1) + 1):
@@ -105,6 +140,11 @@ class Items:
         """(text, item id, containment) for every contained item."""
         hashes, first = shingles(texts)
         out, own, at = [], None, -1
+        for n, lookup in self.runs.items():
+            runs, begin = shingles(texts, n)
+            place, items = lookup.find(runs)
+            pairs = np.unique((np.searchsorted(begin, place, "right") - 1) * len(self.ids) + items)
+            out += [(x // len(self.ids), self.ids[x % len(self.ids)], 1.0) for x in pairs.tolist()]
         for pair in self.candidates(hashes, first).tolist() if self.ids else []:
             text, item = divmod(pair, len(self.ids))
             if text != at:
@@ -131,8 +171,8 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     An item counts as held if the document has at least 80 % of its distinct
     five-word shingles. Words are runs of letters and digits, A-Z in lower
-    case. Items or texts of fewer than five words are one shingle, so a very
-    short item is held only by a document that says nothing else. Null and
+    case. An item of fewer than five words is held wherever its words stand in
+    a row, so one common word is held by most documents. Null and
     wordless texts hold nothing and are never held. Rows with equal ids are
     searched separately.
     """

@@ -139,16 +139,30 @@ def test_contained_items_equal_brute_force(spark):
     b = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.contained_items(a, b).collect()}
     expected = set()
+    plain = lambda x: " ".join(["", *re.findall("[^\\W_]+", (x or "").lower()), ""])
     for j, item in enumerate(items):
         wanted = plain_shingles(item)
         for i, doc in enumerate(docs):
-            if wanted and len(wanted & plain_shingles(doc)) / len(wanted) >= 0.8:
+            if wanted and len(plain(item).split()) < 5:
+                if plain(item) in plain(doc):
+                    expected.add((i, j))
+            elif wanted and len(wanted & plain_shingles(doc)) / len(wanted) >= 0.8:
                 expected.add((i, j))
     assert found == expected and len(found) > 40
     clean = decontamination.without_contained_items(a, b)
     assert {r["doc_id"] for r in clean.collect()} == set(range(len(docs))) - {i for i, _ in expected}
 
 
+def test_no_short_or_repetitive_item_is_missed():
+    rng = random.Random(2)
+    sentence = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    texts = [sentence(n) for n in (1, 2, 4, 5, 6, 7, 9, 12, 20) for _ in range(100)]
+    texts += [" ".join([sentence(n)] * 30) for n in (17, 19) for _ in range(20)]
+    items = decontamination.Items(list(range(len(texts))), texts)
+    found = items.search(pa.array([f"{sentence(40)} {x} {sentence(300)}" for x in texts]))
+    assert {i for i, item, _ in found if i == item} == set(range(len(texts)))
+
+
 def test_contained_items_of_odd_and_empty_tables(odd_docs, spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.contained_items(odd_docs, none).count() == 0
