@@ -27,10 +27,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = near_duplicate_components(docs, shingle=4, distance=4)
-    copies = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest id.
+
+    Rows are told apart by a stored key, so ids may repeat or be null. Null ids come last.
+    """
+    keyed = written(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    groups = near_duplicate_components(keyed.select(row.alias("doc_id"), "text"), shingle=4, distance=4)
+    copies = groups.filter("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return keyed.join(copies.hint("shuffle_hash"), "_row", "left_anti").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

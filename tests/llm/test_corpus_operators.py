@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from covercast.llm import decontamination, quality_classifier, simhash, substring_dedup, transcripts
 from covercast.llm.components import connected_components
 
@@ -113,6 +114,16 @@ def test_near_duplicates_of_odd_rows(odd_docs):
     assert simhash.near_duplicate_components(odd_docs.filter("false")).count() == 0
 
 
+def test_one_row_of_each_group_stays_also_with_repeated_and_null_ids(spark):
+    # Made-up texts; "b" has an id that a copy of "a" has too.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["text"][0], r["doc_id"]) for r in kept.collect()) == [("a", 1), ("b", 2), ("c", 3), ("d", None)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1400)] + [(5000, 5000)]
     rows = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
