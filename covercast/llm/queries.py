@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.llm.decontamination import contained_items
+from covercast.llm.importance_resampling import importance_resampling
 from covercast.llm.license_scan import license_matches
 from covercast.llm.quality_classifier import fit_quality_classifier, quality_scores
 from covercast.llm.quality_rules import quality_rules
@@ -114,3 +115,9 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of it that they hold."""
     return contained_items(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def document_target_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    drawn = importance_resampling(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
