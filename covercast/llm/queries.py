@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from covercast.llm.decontamination import contained_items
 from covercast.llm.importance_resampling import importance_resampling
 from covercast.llm.license_scan import license_matches
+from covercast.llm.ngram_join import ngram_jaccard_classes
 from covercast.llm.quality_classifier import fit_quality_classifier, quality_scores
 from covercast.llm.quality_rules import quality_rules
 from covercast.llm.sentencepiece_bpe import encode_and_decode
@@ -121,3 +122,8 @@ def document_target_resampling(spark: SparkSession, root: str) -> DataFrame:
     """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
     drawn = importance_resampling(read(spark, root, "documents"), read(spark, root, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_ngram_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's class of documents with which it shares most of its five-word runs."""
+    return ngram_jaccard_classes(read(spark, root, "documents"))
