@@ -10,10 +10,10 @@ Runs of words ("grams") that occur at least ``least`` times are counted and test
 whatever the size of the corpus. Words, states and continuations are distributed
 tables that grow with it. A text's score is a sum over its grams: a state scales
 the probability of any next word, and a listed continuation adds to that. So
-scoring joins one table of weights to the grams of the texts. Only speed depends on
-what is sent to every executor: the weights of the most frequent grams, at most
-``1 / SENT_SHARE`` of each length, and a bitmap of fixed size that rules out most
-grams without a weight.
+scoring joins one table of weights to the grams of the texts. Most grams occur once. A first
+pass counts parts of their hashes, so only those that may occur more often are exchanged whole.
+Only speed depends on what is sent to every executor: the weights of the most frequent grams, at most
+``1 / SENT_SHARE`` of each length, and bitmaps of bounded size that rule out most other grams.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covercast.llm.tables import written
+from covercast.llm.substring_dedup import pack, pack_sorted, unpack, unpack_sorted
+from covercast.llm.tables import Scratch, written
 from covercast.llm.words import LOWER, find_words, mix, text_slices
 from covercast.session import ship_package
 
@@ -33,6 +34,9 @@ END = np.uint64(0x0E0D)  # stands after the last word of every text
 BEGIN = np.uint64(0xB0B0)  # context before the first word
 SENT_SHARE = 1e-7
 GRAMS_PER_PART = 1_000_000
+CELL_BITS = 40  # of a gram's hash tell it apart while grams seen too seldom are sorted out
+MAX_BITS = 29  # log2 of the largest bitmap: 64 MB
+HELD = 3_000_000  # grams counted in a task before it passes them on
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -99,32 +103,87 @@ def _count_words(batches):
             yield pa.RecordBatch.from_arrays(arrays, ["word", "n"])
 
 
-def _count_grams(length: int, n_parts: int, frequent_sent):
-    """Counts of the grams of one length, packed into one row for each range of gram hashes.
+def _seen_cells(length: int, n_parts: int, known_sent):
+    """The cells of all grams of one length and how often each occurs, packed for each range of hashes."""
 
-    Grams with a prefix or suffix that the bitmap rules out are left out.
+    def packed(held):
+        cells, n = _counted(held)
+        cut = np.searchsorted(cells, _bounds(n_parts) >> np.uint64(64 - CELL_BITS))
+        cut[-1] = len(cells)
+        rows = [(i, pack_sorted(cells[a:b]), pack(n[a:b])) for i, (a, b) in enumerate(zip(cut, cut[1:], strict=False)) if a < b]
+        kinds = (pa.int64(), pa.binary(), pa.binary())
+        columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, ["part", "cells", "n"])
+
+    def run(batches):
+        held, pending = [], 0
+        for gram, *_ in _possible(batches, length, known_sent):
+            held.append(np.unique(gram >> np.uint64(64 - CELL_BITS), return_counts=True))
+            pending += len(held[-1][0])
+            if pending > HELD:
+                yield packed(held)
+                held, pending = [], 0
+        if pending:
+            yield packed(held)
+
+    return run
+
+
+def _repeated_cells(least: int):
+    """The cells of one range that occur often enough, as the hashes that begin with them."""
+
+    def run(table: pa.Table) -> pa.Table:
+        parts = [(unpack_sorted(a), unpack(b).astype(np.int64)) for a, b in zip(*(table[x].to_pylist() for x in ("cells", "n")), strict=True)]
+        cells, n = _counted(parts)
+        return pa.table({"gram": (cells[n >= least] << np.uint64(64 - CELL_BITS)).view(np.int64)})
+
+    return run
+
+
+def _bounds(n_parts: int) -> np.ndarray:
+    """Where the range of 64-bit hashes is cut into parts."""
+    return np.array([min(i * 2**64 // n_parts, 2**64 - 1) for i in range(n_parts + 1)], np.uint64)
+
+
+def _possible(batches, length: int, *known_sent):
+    """The grams of one length with their prefixes and suffixes, slice by slice of the texts.
+
+    The first bitmap is of grams one word shorter: a gram is no more frequent than its prefix and suffix.
+    The second one is of grams of this length.
+    """
+    for batch in text_slices(batches):
+        *_, (_, gram, prefix, suffix) = _grams(*_tokens(batch.column("text")), length)
+        ok = _marked(known_sent[0].value, prefix) & _marked(known_sent[0].value, suffix)
+        if len(known_sent) > 1:
+            ok &= _marked(known_sent[1].value, gram)
+        yield gram[ok], prefix[ok], suffix[ok]
+
+
+def _count_grams(length: int, n_parts: int, *known_sent):
+    """Counts of the grams of one length, packed into one row for each range of hashes.
+
+    Grams that the bitmaps rule out are left out.
     """
 
     def packed(held):
         gram, prefix, suffix, n = _counted(held)
-        part = (gram >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)
-        cut = np.searchsorted(part, np.arange(n_parts + 1, dtype=np.uint64))
-        blobs = [
-            pa.Array.from_buffers(pa.binary(), n_parts, [None, pa.py_buffer((cut * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
-            for x in (prefix, suffix, n.astype(np.uint32))
-        ]
-        return pa.RecordBatch.from_arrays([pa.array(np.arange(n_parts)), *blobs], ["part", "prefix", "suffix", "n"])
+        cut = np.searchsorted(gram, _bounds(n_parts))
+        cut[-1] = len(gram)
+        rows = []
+        for part in np.flatnonzero(np.diff(cut)):
+            of = slice(cut[part], cut[part + 1])
+            order = np.argsort(prefix[of])  # equal prefixes side by side take little room
+            rows.append((part, pack_sorted(prefix[of][order]), suffix[of][order].tobytes(), pack(n[of][order])))
+        kinds = (pa.int64(), *[pa.binary()] * 3)
+        columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, ["part", "prefix", "suffix", "n"])
 
     def run(batches):
         held, pending = [], 0
-        for batch in text_slices(batches):
-            *_, (_, *columns) = _grams(*_tokens(batch.column("text")), length)
-            if frequent_sent:
-                ok = _marked(frequent_sent.value, columns[1]) & _marked(frequent_sent.value, columns[2])
-                columns = [x[ok] for x in columns]
-            held.append((*columns, np.ones(len(columns[0]), np.uint32)))
+        for columns in _possible(batches, length, *known_sent):
+            held.append((*columns, np.ones(len(columns[0]), np.int64)))
             pending += len(columns[0])
-            if pending > 4_000_000:
+            if pending > HELD:
                 yield packed(held)
                 held, pending = [], 0
         if pending:
@@ -135,11 +194,11 @@ def _count_grams(length: int, n_parts: int, frequent_sent):
 
 def _merge_grams(least: int):
     def run(table: pa.Table) -> pa.Table:
-        prefix, suffix, n = (
-            np.frombuffer(b"".join(table[name].to_pylist()), kind)
-            for name, kind in (("prefix", np.uint64), ("suffix", np.uint64), ("n", np.uint32))
-        )
-        columns = _counted([(_pair(prefix, suffix), prefix, suffix, n.astype(np.int64))])
+        prefix, suffix, n = (table[name].to_pylist() for name in ("prefix", "suffix", "n"))
+        prefix = np.concatenate([unpack_sorted(x) for x in prefix])
+        suffix = np.frombuffer(b"".join(suffix), np.uint64)
+        n = np.concatenate([unpack(x) for x in n]).astype(np.int64)
+        columns = _counted([(_pair(prefix, suffix), prefix, suffix, n)])
         kept = columns[-1] >= least
         return pa.table([pa.array(x[kept].view(np.int64)) for x in columns], ["gram", "prefix", "suffix", "n"])
 
@@ -147,17 +206,22 @@ def _merge_grams(least: int):
 
 
 def _bitmap(grams: DataFrame) -> np.ndarray:
-    """2**27 bits, one of them set for each gram."""
-    rows = grams.groupBy(F.expr("shiftrightunsigned(gram, 43)").alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, int(gram & 63)))").alias("bits")
+    """A bit for each value of a hash's first bits, set for those of ``grams``.
+
+    There are 8 to 16 bits for each gram, up to ``MAX_BITS`` in all; beyond, more grams are let through.
+    """
+    bits = min(MAX_BITS, max(12, (8 * grams.count()).bit_length()))
+    rows = grams.groupBy(F.expr(f"shiftrightunsigned(gram, {64 - bits + 6})").alias("at")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int(shiftrightunsigned(gram, {64 - bits}) & 63)))").alias("bits")
     ).toArrow()
-    out = np.zeros(1 << 21, np.uint64)
+    out = np.zeros(1 << bits - 6, np.uint64)
     out[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return out
 
 
 def _marked(bitmap: np.ndarray, gram: np.ndarray) -> np.ndarray:
-    return (bitmap[gram >> np.uint64(43)] >> (gram & np.uint64(63)) & np.uint64(1)).astype(bool)
+    at = gram >> np.uint64(64 - 6 - (len(bitmap).bit_length() - 1))
+    return (bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _states(rows: DataFrame, grams: DataFrame, tokens: int) -> DataFrame:
@@ -202,29 +266,41 @@ def fit_suffix_tree(texts: DataFrame, depth: int = 2, least: int = 2) -> tuple[S
     grams = vocabulary.union(begin).filter(F.col("n") >= least).select(
         F.col("word").alias("gram"), "n", ((F.col("n") + 0.5) / tree.norm).alias("p")
     )
-    n_parts, frequent = tokens // GRAMS_PER_PART + 1, None
+    send = spark.sparkContext.broadcast
+    send = spark.sparkContext.broadcast
+    n_parts, shorter = tokens // GRAMS_PER_PART + 1, send(_bitmap(grams))
+    before = Scratch(spark)
     for length in range(2, depth + 2 if tokens else 2):
+        now = Scratch(spark)
+        seen = texts.mapInArrow(_seen_cells(length, n_parts // 4 + 1, shorter), "part long, cells binary, n binary")
+        repeated = now.written(seen.groupBy("part").applyInArrow(_repeated_cells(least), "gram long"), "repeated")
+        same = send(_bitmap(repeated))
         counted = (
-            texts.mapInArrow(_count_grams(length, n_parts, frequent), "part long, prefix binary, suffix binary, n binary")
+            texts.mapInArrow(_count_grams(length, n_parts, shorter, same), "part long, prefix binary, suffix binary, n binary")
             .groupBy("part")
             .applyInArrow(_merge_grams(least), "gram long, prefix long, suffix long, n long")
         )
         parents = grams.select(F.col("gram").alias("suffix"), "p")
-        rows = written(counted.join(parents, "suffix").drop("suffix"), "grams")
-        states = written(_states(rows, grams, tokens), "states")
+        rows = now.written(counted.join(parents, "suffix").drop("suffix"), "grams")
+        states = now.written(_states(rows, grams, tokens), "states")
         parent = F.col("rest") * F.col("p")
-        grams = rows.join(states, "prefix", "left" if length <= depth else "inner").select(
-            "gram", "n",
-            F.coalesce((F.col("n") + parent) / (F.col("total") + 1), "p").alias("p"),
-            F.log10(1 + F.col("n") / parent).alias("weight"),
+        kept = Scratch(spark)
+        grams = kept.written(
+            rows.join(states, "prefix", "left" if length <= depth else "inner").select(
+                "gram", "n",
+                F.coalesce((F.col("n") + parent) / (F.col("total") + 1), "p").alias("p"),
+                F.log10(1 + F.col("n") / parent).alias("weight"),
+            ),
+            "continuations",
         )
-        if length <= depth:  # the next length needs them several times
-            grams = written(grams, "continuations")
-        weights = weights.union(
-            states.select("prefix", "total", F.log10(F.col("rest") / (F.col("total") + 1)))
-        ).union(grams.filter("weight IS NOT NULL").select("gram", "n", "weight"))
+        contexts = states.select("prefix", "total", F.log10(F.col("rest") / (F.col("total") + 1)))
+        weights = weights.union(written(contexts.union(grams.filter("weight IS NOT NULL").select("gram", "n", "weight")), "weights"))
+        now.delete()
+        before.delete()
+        before = kept
         if length <= depth:
-            frequent = spark.sparkContext.broadcast(_bitmap(grams))
+            shorter = send(_bitmap(grams))
+    before.delete()
     tree.weights = weights
     return tree, vocabulary
 
@@ -233,7 +309,7 @@ def _score(frequent_sent, weighted_sent, depth: int, unknown: float):
     """Sums over the frequent grams of each text, and its other grams that may have a weight."""
 
     def run(batches):
-        gram, known, base, weight = frequent_sent.value
+        gram, count, weight = frequent_sent.value
         for batch in text_slices(batches):
             tokens, first = _tokens(batch.column("text"))
             n = len(first) - 1
@@ -246,8 +322,9 @@ def _score(frequent_sent, weighted_sent, depth: int, unknown: float):
                 of, x = of[weighted], x[weighted]
                 at = np.minimum(np.searchsorted(gram, x), max(len(gram) - 1, 0))
                 found = gram[at] == x if len(gram) else np.zeros(len(x), bool)
-                for total, column in zip(sums, (known, base, weight), strict=True):
-                    total += np.bincount(of[found], column[at[found]], n)
+                seen = count[at[found]]
+                for total, column in zip(sums, (seen > 0, np.log10(2.0 * seen + 1), weight[at[found]]), strict=True):
+                    total += np.bincount(of[found], column, n)
                 rare.append((of[~found], x[~found]))
             of, x = (np.concatenate(c) for c in zip(*rare, strict=True))
             order = np.argsort(of, kind="stable")
@@ -277,22 +354,18 @@ def suffix_tree_scores(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame,
     kind = docs.schema["doc_id"].dataType.simpleString()
     above_unknown = F.log10(2 * F.col("n") + 1)
     words = vocabulary.select(F.col("word").alias("gram"), "n", above_unknown.alias("base"), above_unknown.alias("weight"))
-    weights = written(
-        words.union(tree.weights.select("gram", "n", F.lit(None).cast("double"), "weight"))
-        .groupBy("gram")
-        .agg(F.max("n").alias("n"), F.sum("base").alias("base"), F.sum("weight").alias("weight")),
-        "weights",
-    )
-    is_frequent = F.col("n") >= SENT_SHARE * tree.tokens
-    frequent = weights.filter(is_frequent).toArrow()
-    gram = frequent["gram"].to_numpy().view(np.uint64)
-    base = frequent["base"].to_numpy()
-    order = np.argsort(gram)
-    columns = (gram, ~np.isnan(base), np.nan_to_num(base), frequent["weight"].to_numpy())
+    weights = words.union(tree.weights.select("gram", "n", F.lit(None).cast("double"), "weight"))
+    is_frequent = F.col("n") >= SENT_SHARE * tree.tokens  # a gram has the same count in each of its rows
+    count = F.when(F.col("base").isNotNull(), F.least("n", F.lit(2**31 - 1))).otherwise(0).cast("int")
+    frequent = weights.filter(is_frequent).select("gram", count.alias("count"), "weight").toArrow()
+    gram, row = np.unique(frequent["gram"].to_numpy().view(np.uint64), return_inverse=True)
+    counts = np.bincount(row, frequent["count"].to_numpy(), len(gram)).astype(np.int32)
+    columns = (gram, counts, np.bincount(row, frequent["weight"].to_numpy(), len(gram)))
+    del frequent, row
     rare = weights.filter(~is_frequent)
     send = spark.sparkContext.broadcast
     scored = docs.select("doc_id", "text").mapInArrow(
-        _score(send(tuple(x[order] for x in columns)), send(_bitmap(weights)), depth, float(np.log10(0.5 / tree.norm))),
+        _score(send(columns), send(_bitmap(weights)), depth, float(np.log10(0.5 / tree.norm))),
         f"doc_id {kind}, n_tokens long, n_frequent long, base double, tree double, rare array<long>",
     )
     scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "tree-scores")

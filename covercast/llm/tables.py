@@ -23,6 +23,26 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables in the shared folder, deleted by the job that wrote them once nothing reads them."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, {}
+
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        path = new_run_dir(self._spark, name)
+        df.write.parquet(path)
+        self._paths[name] = path
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def delete(self) -> None:
+        """Delete all tables written so far. Tables made from them must have been stored before."""
+        context = self._spark.sparkContext
+        for name in list(self._paths):
+            path = context._jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """``df`` with each row's place in ``order``, from 1, in the column ``name``.
 
