@@ -16,7 +16,9 @@ store mapping sees store-days instead of raw reservations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covercast.functions.columns import lead_days
@@ -53,11 +55,11 @@ def map_hpg_to_air(hpg_reserve: DataFrame, relation: DataFrame) -> DataFrame:
     )
 
 
-def _partials(df: DataFrame, store_col: str) -> DataFrame:
-    """Decomposable per-(store, visit day) sums and counts of raw reservations."""
+def _partials(df: DataFrame, store_col: str, *keys: Column) -> DataFrame:
+    """Decomposable per-(store, visit day) sums and counts of raw reservations, also by ``keys`` if given."""
     return (
         df.where(F.col(store_col).isNotNull())
-        .groupBy(F.col(store_col).alias(store_col), F.to_date("visit_datetime").alias("visit_date"))
+        .groupBy(F.col(store_col).alias(store_col), F.to_date("visit_datetime").alias("visit_date"), *keys)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.sum(lead_days("visit_datetime", "reserve_datetime")).cast("long").alias("lead_sum"),
@@ -137,12 +139,17 @@ def both_channel_rollups(air_reserve: DataFrame, hpg_reserve: DataFrame, relatio
     tagged = air_rows.unionByName(
         hpg_mapped_partials(hpg_reserve, relation).withColumn("ch", F.lit("y"))
     )
+    return channels_side_by_side(tagged, ["air_store_id", "visit_date"])
+
+
+def channels_side_by_side(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` with the finished roll-ups of the partials whose ``ch`` is x, and of those whose ``ch`` is y."""
     aggs = []
     for ch in ("x", "y"):
         for c in PARTIAL_COLUMNS:
             aggs.append(F.sum(F.when(F.col("ch") == ch, F.col(c))).alias(f"{c}_{ch}"))
-    wide = tagged.groupBy("air_store_id", "visit_date").agg(*aggs)
-    cols = ["air_store_id", "visit_date"]
+    wide = partials.groupBy(*keys).agg(*aggs)
+    cols = list(keys)
     for ch in ("x", "y"):
         n, lead, party, n_party = (F.col(f"{c}_{ch}") for c in PARTIAL_COLUMNS)
         cols += [
@@ -154,6 +161,24 @@ def both_channel_rollups(air_reserve: DataFrame, hpg_reserve: DataFrame, relatio
     return wide.select(*cols)
 
 
+def rollups_known_ahead(
+    air_reserve: DataFrame, hpg_reserve: DataFrame, relation: DataFrame, days_ahead: Sequence[int]
+) -> DataFrame:
+    """Both channels' roll-ups per store, visit day and each value of ``days_ahead``, of the
+    reservations booked at least that many days before the visit.
+
+    Reservations are first summed by the largest value that they meet. Only these sums are
+    then counted for each smaller value too, so no reservation is repeated."""
+    values = F.array(*[F.lit(d) for d in sorted(set(days_ahead))])
+    lead = lead_days("visit_datetime", "reserve_datetime")
+    met = F.array_max(F.filter(values, lambda d: d <= lead)).alias("met")
+    air = _partials(air_reserve, "air_store_id", met).withColumn("ch", F.lit("x"))
+    hpg = _partials(hpg_reserve, "hpg_store_id", met).join(relation.select("air_store_id", "hpg_store_id"), "hpg_store_id")
+    both = air.unionByName(hpg.drop("hpg_store_id").withColumn("ch", F.lit("y")))
+    each = both.withColumn("days_ahead", F.explode(F.filter(values, lambda d: d <= F.col("met"))))
+    return channels_side_by_side(each, ["air_store_id", "visit_date", "days_ahead"])
+
+
 def dropped_reservations(air_reserve: DataFrame, hpg_reserve: DataFrame, relation: DataFrame) -> DataFrame:
     """Reservations no roll-up uses: air rows without a store, booking-site rows
     without a store or whose store has no twin."""

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duckdb_result
+from covercast.plans import bookings, bookings_sql
 from covercast.plans import features as pf
 from covercast.plans import features_sql as fsql
 from covercast.plans import forecasts as pc
@@ -45,6 +46,8 @@ CASES = {
     "average_model_predictions": (pc.average_model_predictions, csql.AVERAGE_MODEL_PREDICTIONS),
     "weekday_mean_training_error": (pc.weekday_mean_training_error, csql.WEEKDAY_MEAN_TRAINING_ERROR),
     "submission_id_check": (pc.submission_id_check, csql.SUBMISSION_ID_CHECK),
+    "reservations_known_ahead": (bookings.reservations_known_ahead, bookings_sql.RESERVATIONS_KNOWN_AHEAD),
+    "booking_curve_forecast": (bookings.booking_curve_forecast, bookings_sql.BOOKING_CURVE_FORECAST),
     "forecast_file_roundtrip": (pc.forecast_file_roundtrip, csql.FORECAST_FILE_ROUNDTRIP),
 }
 
