@@ -59,14 +59,15 @@ def calendar_codes(date_info: DataFrame) -> DataFrame:
     )
 
 
-def genre_area_codes(store_info: DataFrame, stores: DataFrame) -> DataFrame:
+def genre_area_codes(store_info: DataFrame, stores: DataFrame, coded: DataFrame | None = None) -> DataFrame:
     """Genre and area codes fitted on the info rows of ``stores`` only; one row
-    per store of ``stores``; stores without info get NULL codes."""
+    per store of ``stores``, or of ``coded`` if given; stores without info, and names that none of
+    ``stores`` has, get NULL codes."""
     fitted = store_info.join(stores.select("air_store_id"), "air_store_id", "left_semi")
     genre = rank_codes(fitted, "air_genre_name")
     area = rank_codes(fitted, "air_area_name")
-    info = stores.select("air_store_id").join(
-        fitted.select("air_store_id", "air_genre_name", "air_area_name"), "air_store_id", "left"
+    info = (stores if coded is None else coded).select("air_store_id").join(
+        (fitted if coded is None else store_info).select("air_store_id", "air_genre_name", "air_area_name"), "air_store_id", "left"
     )
     info = encode_column(info, "air_genre_name", genre)
     return encode_column(info, "air_area_name", area)

@@ -6,26 +6,36 @@ and each tree level is one pass over it. The label is ln(1 + visitors).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSlicer
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covercast.functions.columns import log_target, restore_target
-from covercast.session import ensure_checkpoint_dir
+from covercast.session import ensure_checkpoint_dir, side_by_side
 
 
-ROWS_PER_PARTITION = 10_000
+#: Tables up to this size are fitted in one partition.
+ROWS_OF_ONE_PARTITION = 4_500
+#: Trees of a forest that see the same features.
+TREES_PER_CHOICE = 10
+FORESTS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
 class ForestParams:
     """A regression forest of ``num_trees`` trees, each grown on about 90% of
-    rows drawn without replacement, considering about 90% of the features."""
+    rows drawn without replacement and on about 90% of the features."""
 
     num_trees: int = 200
     row_fraction: float = 0.9
@@ -61,21 +71,39 @@ def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error").transform(rows)
 
 
-def fit_forest(train: DataFrame, features: Sequence[str], params: ForestParams = ForestParams()):
-    learner = RandomForestRegressor(
-        featuresCol="features",
-        labelCol="label",
-        numTrees=params.num_trees,
-        subsamplingRate=params.row_fraction,
-        bootstrap=False,
-        featureSubsetStrategy=str(params.feature_fraction),
-        maxDepth=params.max_depth,
-        minInstancesPerNode=params.min_rows_per_leaf,
-        maxBins=params.max_bins,
-        maxMemoryInMB=params.max_memory_mb,
-        seed=params.seed,
-    )
-    return _fit(learner, train, features)
+def fit_forest(train: DataFrame, features: Sequence[str], params: ForestParams = ForestParams()) -> PipelineModel:
+    """Fit a forest whose trees each see their own share of the features.
+
+    MLlib draws features anew for every node. So the forest is made of small ones, each grown on columns
+    drawn for it, and the prediction is the mean over all trees."""
+    rng = np.random.default_rng(params.seed)
+    n_seen = max(1, round(params.feature_fraction * len(features)))
+    sizes = [len(x) for x in np.array_split(np.arange(params.num_trees), -(-params.num_trees // TREES_PER_CHOICE))]
+    choices = [sorted(rng.choice(len(features), n_seen, replace=False).tolist()) for _ in sizes]
+
+    def grown(i: int, data: DataFrame) -> list:
+        columns = VectorSlicer(inputCol="features", outputCol=f"features_{i}", indices=choices[i])
+        learner = RandomForestRegressor(
+            featuresCol=f"features_{i}",
+            labelCol="label",
+            predictionCol=f"prediction_{i}",
+            numTrees=sizes[i],
+            subsamplingRate=params.row_fraction,
+            bootstrap=False,
+            featureSubsetStrategy="all",
+            maxDepth=params.max_depth,
+            minInstancesPerNode=params.min_rows_per_leaf,
+            maxBins=params.max_bins,
+            maxMemoryInMB=params.max_memory_mb,
+            seed=params.seed + i,
+        )
+        return [columns, learner.fit(columns.transform(data))]
+
+    with _placed(train, features) as data:
+        grown_ = side_by_side(*[partial(grown, i, data) for i in range(len(sizes))], at_once=FORESTS_AT_ONCE)
+    total = " + ".join(f"{n} * prediction_{i}" for i, n in enumerate(sizes))
+    mean = SQLTransformer(statement=f"SELECT *, ({total}) / {params.num_trees} AS prediction FROM __THIS__")
+    return PipelineModel([*chain.from_iterable(grown_), mean])
 
 
 def fit_gbt(train: DataFrame, features: Sequence[str], params: BoostingParams = BoostingParams()):
@@ -94,21 +122,24 @@ def fit_gbt(train: DataFrame, features: Sequence[str], params: BoostingParams =
         checkpointInterval=10,
         seed=params.seed,
     )
-    return _fit(learner, train, features)
+    with _placed(train, features) as data:
+        return learner.fit(data)
 
 
-def _fit(learner, train: DataFrame, features: Sequence[str]):
-    """Fit on a persisted copy of the assembled rows.
+@contextmanager
+def _placed(train: DataFrame, features: Sequence[str]) -> Iterator[DataFrame]:
+    """A persisted copy of the assembled rows.
 
     MLlib samples rows by partition. Partitions follow from the rows alone
-    (their number and their values), so a fit doesn't depend on the cluster."""
+    (their number and their values), so a fit doesn't depend on the cluster. Both their number
+    and their size grow with the rows, since every pass over the rows takes a task for each partition."""
     rows = train.select("label", *features)
-    parts = rows.count() // ROWS_PER_PARTITION + 1
+    parts = max(1, math.ceil((rows.count() / ROWS_OF_ONE_PARTITION) ** 0.6))
     placed = rows.withColumn("_place", F.xxhash64("label", *features))
     placed = placed.repartition(parts, "_place").sortWithinPartitions("_place")
     data = assemble(placed, features).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return learner.fit(data)
+        yield data
     finally:
         data.unpersist()
 

@@ -77,6 +77,20 @@ def store_profile_base(visits: DataFrame, store_info: DataFrame, sample_submissi
     return _with_attributes(store_weekday_profile(visits, sample_submission), store_info, sample_submission)
 
 
+def known_store_profile(visits: DataFrame, store_info: DataFrame, sample_submission: DataFrame) -> DataFrame:
+    """``store_profile_base`` for every store that any of the inputs names, not only requested ones.
+
+    Codes are those of the requested stores' profiles; a name that none of them has gets no code."""
+    requested = requested_stores(sample_submission)
+    known = requested.union(visits.select("air_store_id")).union(store_info.select("air_store_id")).distinct()
+    grid = known.select("air_store_id", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("dow"))
+    return (
+        grid.join(weekday_visit_stats(visits, prefix="week_"), ["air_store_id", "dow"], "left")
+        .join(genre_area_codes(store_info, requested, known), "air_store_id", "left")
+        .join(store_info.select("air_store_id", "latitude", "longitude"), "air_store_id", "left")
+    )
+
+
 def store_profile_extended(
     visits: DataFrame,
     store_info: DataFrame,

@@ -60,13 +60,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def side_by_side(*steps: Callable) -> list:
-    """Results of independent steps, each a function without arguments that runs Spark jobs.
+def side_by_side(*steps: Callable, at_once: int | None = None) -> list:
+    """Results of independent steps, each a function without arguments that runs Spark jobs,
+    all together or ``at_once`` of them at a time.
 
     Fitting trees takes many short jobs, one after another. Steps that run
     together use the cores which each of them leaves idle."""
     inherit = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
         running = [pool.submit(inherit(step)) for step in steps]
         return [one.result() for one in running]
 

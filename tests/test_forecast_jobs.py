@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -135,6 +135,6 @@ def test_requests_are_scored_once_by_the_saved_forest(spark, root, scratch):
         assert found.count() == (table.num_rows - 100 if i == 0 else table.num_rows)
     assert_same_rows(found.toPandas(), expected)
     names = base_feature_names()
-    forest = RandomForestRegressionModel.load(f"{scorer}/model")
+    forest = PipelineModel.load(f"{scorer}/model")
     batch = models.to_forecast(models.predict(forest, pf.base_features(inp).where("split = 'test'"), names))
     assert_same_rows(batch.toPandas(), expected)

@@ -10,6 +10,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from covercast.operators import models
 from covercast.plans import features as pf
 
@@ -91,3 +93,15 @@ def test_visits_are_counted_once_for_all_statistics(spark, data_root):
     plan = profile._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "ReusedExchange" in plan
     assert sum("FileScan" in line and "visit_date" in line for line in plan.splitlines()) == 1
+
+
+def test_each_small_forest_sees_its_own_share_of_the_features(spark, planted):
+    names = [f"x{i}" for i in range(10)]
+    train = models.labelled(planted).select("label", *[F.rand(i).alias(x) for i, x in enumerate(names)])
+    model = models.fit_forest(train, names, models.ForestParams(num_trees=25, max_depth=2))
+    seen, forests = model.stages[:-1:2], model.stages[1:-1:2]
+    assert [f.getNumTrees for f in forests] == [9, 8, 8]
+    assert all(len(set(s.getIndices())) == 9 for s in seen) and len({tuple(s.getIndices()) for s in seen}) > 1
+    rows = model.transform(models.assemble(train, names)).toPandas()
+    trees = sum(f.getNumTrees * rows[f.getPredictionCol()] for f in forests)
+    assert np.allclose(rows["prediction"], trees / 25)
