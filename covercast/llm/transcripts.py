@@ -24,6 +24,7 @@ ROLES = ("system", "user", "assistant")
 MARKERS = ("system", "instructions", "context", "user", "human", "question", "q", "customer", "me", "prompt",
            "assistant", "ai", "bot", "answer", "a", "agent", "model", "response", "gpt")
 _MARKER = re.compile(r"^[\s#*<\[|]*(" + "|".join(MARKERS) + r")[\s*>\]|]*(?::|$|(?<=[>\]|*]))\s*", re.IGNORECASE)
+_TAG = re.compile(r"<(\\*)\|")
 #: Number of values of each feature: marker (none last), length, question, after an empty line.
 SIZES = (len(MARKERS) + 1, 8, 2, 2)
 N_STATES = 2 * len(ROLES)  # role and "begins a turn" (even) or "goes on" (odd)
@@ -78,6 +79,8 @@ def _count(batches):
     for rows in batches:
         found = []
         for text, labels in zip(rows["text"], rows["line_states"], strict=True):
+            if labels is None or len(labels) == 0:
+                continue
             states = np.asarray(labels)
             features = line_features((text or "").split("\n"))
             found.append((0, 0, states[0]))
@@ -91,7 +94,8 @@ def fit_speaker_model(transcripts: DataFrame) -> SpeakerModel:
     """Learn from ``text`` and ``line_states``.
 
     A line's state is twice the index of its role in ``ROLES``, plus one
-    unless it begins a turn. Without transcripts all states are equally likely.
+    unless it begins a turn. Transcripts with null or no states teach nothing. Without
+    any others all states are equally likely.
     """
     ship_package(transcripts.sparkSession)
     counts = (
@@ -118,8 +122,11 @@ def parse_transcript(model: SpeakerModel, text: str | None) -> list[dict[str, st
 
 
 def render(turns: list[dict[str, str]]) -> str:
-    """Turns in canonical form: a role tag, the text and an end tag for each."""
-    return "".join(f"<|{t['role']}|>\n{t['text']}<|end|>\n" for t in turns)
+    """Turns in canonical form: a role tag, the text and an end tag for each.
+
+    What looks like a tag in a text gets a backslash after its first character, and one more if it has
+    some already. So texts can't forge turns and can be read back."""
+    return "".join(f"<|{t['role']}|>\n{_TAG.sub(r'<\\\1|', t['text'])}<|end|>\n" for t in turns)
 
 
 def parse_transcripts(transcripts: DataFrame, model: SpeakerModel) -> DataFrame:
