@@ -36,7 +36,7 @@ SENT_SHARE = 1e-7
 GRAMS_PER_PART = 1_000_000
 CELL_BITS = 40  # of a gram's hash tell it apart while grams seen too seldom are sorted out
 MAX_BITS = 29  # log2 of the largest bitmap: 64 MB
-HELD = 3_000_000  # grams counted in a task before it passes them on
+HELD = 1_000_000  # grams counted in a task before it passes them on
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 

@@ -23,7 +23,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 class Scratch:
-    """Intermediate tables in the shared folder, deleted by the job that wrote them once nothing reads them."""
+    """Intermediate tables in the shared folder, deleted by the job that wrote them once nothing reads them.
+
+    Spark keeps the shuffle files of a query until the driver's JVM has collected what refers to them. With
+    much memory that may take as long as the job, so a collection is asked for whenever a table has been stored.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark, self._paths = spark, {}
@@ -32,7 +36,10 @@ class Scratch:
         path = new_run_dir(self._spark, name)
         df.write.parquet(path)
         self._paths[name] = path
-        return self._spark.read.schema(df.schema).parquet(path)
+        stored = self._spark.read.schema(df.schema).parquet(path)
+        del df
+        self._spark.sparkContext._jvm.System.gc()
+        return stored
 
     def delete(self) -> None:
         """Delete all tables written so far. Tables made from them must have been stored before."""
