@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from covercast.operators import models
+from covercast.operators.importance import feature_importance
 from covercast.plans import features as pf
 
 
@@ -105,3 +106,14 @@ def test_each_small_forest_sees_its_own_share_of_the_features(spark, planted):
     rows = model.transform(models.assemble(train, names)).toPandas()
     trees = sum(f.getNumTrees * rows[f.getPredictionCol()] for f in forests)
     assert np.allclose(rows["prediction"], trees / 25)
+
+
+def test_planted_signal_is_the_most_important_feature(spark, planted):
+    rows = models.labelled(planted).withColumns({"qrow": F.monotonically_increasing_id(), "f_same": F.lit(3.0)})
+    names = [*FEATURES, "f_same"]
+    model = models.fit_gbt(rows, names, models.BoostingParams(stages=10))
+    found = feature_importance(model, rows, names, shuffles=3).toPandas().set_index("feature")
+    assert found["importance"].idxmax() == "f_store" and len(found) == 4
+    assert found["importance"]["f_same"] == 0 and abs(found["importance"]["f_noise"]) < 0.05
+    error = models.training_error(models.predict(model, rows, names, keep=("label",)), "gbt").first().rmsle
+    assert np.allclose(found["base_rmsle"], error) and np.allclose(found["shuffled_rmsle"] - error, found["importance"])
