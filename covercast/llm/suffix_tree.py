@@ -10,7 +10,7 @@ Runs of words ("grams") that occur at least ``least`` times are counted and test
 whatever the size of the corpus. Words, states and continuations are distributed
 tables that grow with it. A text's score is a sum over its grams: a state scales
 the probability of any next word, and a listed continuation adds to that. So
-scoring joins one table of weights to the grams of the texts. Most grams occur once. A first
+scoring looks up the grams of the texts in one table of weights. Most grams occur once. A first
 pass counts parts of their hashes, so only those that may occur more often are exchanged whole.
 Only speed depends on what is sent to every executor: the weights of the most frequent grams, at most
 ``1 / SENT_SHARE`` of each length, and bitmaps of bounded size that rule out most other grams.
@@ -22,8 +22,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from covercast.llm.substring_dedup import pack, pack_sorted, unpack, unpack_sorted
 from covercast.llm.tables import Scratch, written
@@ -267,7 +269,6 @@ def fit_suffix_tree(texts: DataFrame, depth: int = 2, least: int = 2) -> tuple[S
         F.col("word").alias("gram"), "n", ((F.col("n") + 0.5) / tree.norm).alias("p")
     )
     send = spark.sparkContext.broadcast
-    send = spark.sparkContext.broadcast
     n_parts, shorter = tokens // GRAMS_PER_PART + 1, send(_bitmap(grams))
     before = Scratch(spark)
     for length in range(2, depth + 2 if tokens else 2):
@@ -305,17 +306,71 @@ def fit_suffix_tree(texts: DataFrame, depth: int = 2, least: int = 2) -> tuple[S
     return tree, vocabulary
 
 
-def _score(frequent_sent, weighted_sent, depth: int, unknown: float):
-    """Sums over the frequent grams of each text, and its other grams that may have a weight."""
+def _cuts(grams: np.ndarray, n_parts: int) -> np.ndarray:
+    """Where sorted ``grams`` are cut into the parts that meet in one task."""
+    part = (grams >> np.uint64(40)) * np.uint64(n_parts) >> np.uint64(24)
+    return np.searchsorted(part, np.arange(n_parts + 1, dtype=np.uint64))
+
+
+def _packed_weights(n_parts: int):
+    """Weights of grams, packed into one row for each part. A word has its count and needs no weight."""
+
+    def packed(held):
+        gram, n, weight = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(gram)
+        gram, n, weight = gram[order], n[order], weight[order].astype(np.float32)
+        cut = _cuts(gram, n_parts)
+        of = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cut, cut[1:], strict=False)) if a < b]
+        columns = [
+            pa.array([i for i, _ in of]),
+            pa.array([pack_sorted(gram[x]) for _, x in of], pa.binary()),
+            pa.array([pack(n[x]) for _, x in of], pa.binary()),
+            pa.array([weight[x].tobytes() for _, x in of], pa.binary()),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["part", "grams", "n", "weights"])
+
+    def run(batches):
+        held, pending = [], 0
+        for batch in batches:
+            gram, n, weight = (batch.column(x).to_numpy(False) for x in ("gram", "n", "weight"))
+            held.append((gram.view(np.uint64), n, weight))
+            pending += len(gram)
+            if pending > HELD:
+                yield packed(held)
+                held, pending = [], 0
+        if pending:
+            yield packed(held)
+
+    return run
+
+
+SUMS = ("row", "doc_id", "n_tokens", "n_known", "base_score", "score")
+
+
+def _score(frequent_sent, weighted_sent, depth: int, unknown: float, n_parts: int, kind: pa.DataType):
+    """A row for each text with its sums over frequent grams, and rows with packed other grams that may have a weight."""
+
+    def packed(held):
+        gram, row = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(gram)
+        gram, row, first = gram[order], row[order], row.min()
+        cut = _cuts(gram, n_parts)
+        of = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cut, cut[1:], strict=False)) if a < b]
+        types = (pa.int64(), kind, pa.int64(), pa.int64(), pa.float64(), pa.float64())
+        columns = [pa.nulls(len(of), x) for x in types]
+        columns[0] = pa.array([first] * len(of), pa.int64())
+        grams = pa.array([pack_sorted(gram[x]) for _, x in of], pa.binary())
+        texts = pa.array([pack(row[x] - first) for _, x in of], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array([i for i, _ in of]), *columns, grams, texts], ["part", *SUMS, "grams", "texts"])
 
     def run(batches):
         gram, count, weight = frequent_sent.value
+        held, pending = [], 0
         for batch in text_slices(batches):
             tokens, first = _tokens(batch.column("text"))
-            n = len(first) - 1
+            n, row = len(first) - 1, batch.column("row").to_numpy()
             text = np.repeat(np.arange(n), np.diff(first))
             sums = [np.zeros(n), np.diff(first) * unknown, np.diff(first) * unknown]
-            rare = []
             begin = (np.arange(n), np.full(n, BEGIN))
             for of, x in (begin, (text, tokens), *((text[at], x) for at, x, *_ in _grams(tokens, first, depth + 1))):
                 weighted = _marked(weighted_sent.value, x)
@@ -325,22 +380,43 @@ def _score(frequent_sent, weighted_sent, depth: int, unknown: float):
                 seen = count[at[found]]
                 for total, column in zip(sums, (seen > 0, np.log10(2.0 * seen + 1), weight[at[found]]), strict=True):
                     total += np.bincount(of[found], column, n)
-                rare.append((of[~found], x[~found]))
-            of, x = (np.concatenate(c) for c in zip(*rare, strict=True))
-            order = np.argsort(of, kind="stable")
-            cut = np.searchsorted(of[order], np.arange(n + 1)).astype(np.int32)
-            columns = {
-                "n_tokens": pa.array(np.diff(first)),
-                "n_frequent": pa.array(sums[0].astype(np.int64)),
-                "base": pa.array(sums[1]),
-                "tree": pa.array(sums[2]),
-                "rare": pa.ListArray.from_arrays(cut, x[order].view(np.int64)),
-            }
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns.values()], ["doc_id", *columns])
+                held.append((x[~found], row[of[~found]]))
+                pending += len(held[-1][0])
+            columns = [row % n_parts, row, batch.column("doc_id"), np.diff(first), sums[0].astype(np.int64), *sums[1:]]
+            columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in columns]
+            empty = pa.nulls(n, pa.binary())
+            yield pa.RecordBatch.from_arrays([*columns, empty, empty], ["part", *SUMS, "grams", "texts"])
+            if pending > HELD:
+                yield packed(held)
+                held, pending = [], 0
+        if pending:
+            yield packed(held)
 
     return run
 
 
+def _add_rare(texts: pa.Table, weights: pa.Table) -> pa.Table:
+    """What one part's grams add to each text, and the texts' own rows as they are."""
+    own = pc.is_null(texts["grams"])
+    whole, packed = texts.filter(own).select(SUMS), texts.filter(pc.invert(own))
+    if not packed.num_rows or not weights.num_rows:
+        return whole
+    gram = np.concatenate([unpack_sorted(x) for x in weights["grams"].to_pylist()])
+    n = np.concatenate([unpack(x) for x in weights["n"].to_pylist()]).astype(np.int64)
+    weight = np.frombuffer(b"".join(weights["weights"].to_pylist()), np.float32) + np.log10(2.0 * n + 1)
+    gram, at = np.unique(gram, return_inverse=True)
+    n, weight = np.bincount(at, n, len(gram)), np.bincount(at, weight, len(gram))
+    asked = np.concatenate([unpack_sorted(x) for x in packed["grams"].to_pylist()])
+    rows = zip(packed["row"].to_pylist(), packed["texts"].to_pylist(), strict=True)
+    row = np.concatenate([first + unpack(x).astype(np.int64) for first, x in rows])
+    at = np.minimum(np.searchsorted(gram, asked), len(gram) - 1)
+    found = gram[at] == asked
+    at, (row, of) = at[found], np.unique(row[found], return_inverse=True)
+    known, base, score = (np.bincount(of, x[at], len(row)) for x in (n > 0, np.log10(2 * n + 1), weight))
+    columns = [row, pa.nulls(len(row), whole.schema.field("doc_id").type), np.zeros(len(row), np.int64), known.astype(np.int64), base, score]
+    return pa.concat_tables([whole, pa.table([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], list(SUMS)).cast(whole.schema)])
+
+
 def suffix_tree_scores(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame, depth: int = 2) -> DataFrame:
     """Score every text with a tree fitted with the same ``depth``.
 
@@ -362,24 +438,19 @@ def suffix_tree_scores(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame,
     counts = np.bincount(row, frequent["count"].to_numpy(), len(gram)).astype(np.int32)
     columns = (gram, counts, np.bincount(row, frequent["weight"].to_numpy(), len(gram)))
     del frequent, row
-    rare = weights.filter(~is_frequent)
     send = spark.sparkContext.broadcast
-    scored = docs.select("doc_id", "text").mapInArrow(
-        _score(send(columns), send(_bitmap(weights)), depth, float(np.log10(0.5 / tree.norm))),
-        f"doc_id {kind}, n_tokens long, n_frequent long, base double, tree double, rare array<long>",
-    )
-    scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "tree-scores")
-    sums = (
-        scored.select("row", F.explode("rare").alias("gram"))
-        .join(rare, "gram")
-        .groupBy("row")
-        .agg(F.count("base").alias("n_rare"), F.sum("base").alias("rare_base"), F.sum("weight").alias("rare_weight"))
+    n_parts = tree.tokens // (2 * GRAMS_PER_PART) + 1
+    rare = weights.filter(~is_frequent).select("gram", count.cast("long").alias("n"), F.when(F.col("base").isNull(), F.col("weight")).otherwise(0.0).alias("weight"))
+    rare = rare.mapInArrow(_packed_weights(n_parts), "part long, grams binary, n binary, weights binary")
+    sums = f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
+    arrow = to_arrow_type(docs.schema["doc_id"].dataType)
+    scored = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        _score(send(columns), send(_bitmap(weights)), depth, float(np.log10(0.5 / tree.norm)), n_parts, arrow),
+        f"part long, {sums}, grams binary, texts binary",
     )
-    plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return scored.drop("rare").join(sums, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        plus("n_frequent", "n_rare").alias("n_known"),
-        plus("base", "rare_base").alias("base_score"),
-        plus("tree", "rare_weight").alias("score"),
+    # The grams of texts and their weights meet packed, a tenth of the size of single rows.
+    added = scored.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(_add_rare, sums)
+    totals = added.groupBy("row").agg(
+        F.first("doc_id", ignorenulls=True).alias("doc_id"), *[F.sum(x).alias(x) for x in SUMS[2:]]
     )
+    return written(totals.drop("row"), "tree-scores")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from covercast.llm import suffix_tree
 from covercast.llm.suffix_tree import fit_suffix_tree, suffix_tree_scores
 
 BEGIN, END = "<begin>", "<end>"
@@ -55,8 +56,10 @@ class PlainTree:
         return sum(math.log10(self.p(tuple(row[max(0, i - self.depth) : i]), row[i])) for i in range(1, len(row)))
 
 
-@pytest.mark.parametrize(("depth", "least"), [(2, 2), (3, 2), (1, 5)])
-def test_equals_a_plain_tree(spark, texts, depth, least):
+@pytest.mark.parametrize(("depth", "least", "sent"), [(2, 2, 1e-3), (3, 2, 1.0), (1, 5, 0.0)])
+def test_equals_a_plain_tree(spark, texts, monkeypatch, depth, least, sent):
+    monkeypatch.setattr(suffix_tree, "SENT_SHARE", sent)  # some, none or all weights are sent to the executors
+    monkeypatch.setattr(suffix_tree, "GRAMS_PER_PART", 1000)
     rng = random.Random(1)
     follow = {w: rng.sample("abcdefghij", 2) for w in "abcdefghij"}  # made-up texts in which words depend on the last one
     walk = ["a"]
