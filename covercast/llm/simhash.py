@@ -4,12 +4,14 @@ A tree node splits fingerprints by their Hamming distance to a vantage point.
 Each fingerprint has one home leaf. By the triangle inequality, fingerprints
 within ``radius`` bits of it can lie across a split only if it is that close to
 the boundary, so it also visits the leaves beyond such boundaries. Leaves are
-shards: each compares its visitors and residents with its residents.
+shards: each compares the fingerprints in it.
 
-The wider the radius, the more leaves are visited, and a radius of four bits
-makes visits grow almost with the square of the corpus. So there is a tree for each
-quarter of the bits: fingerprints that differ in four bits or fewer differ in at
-most one bit of some quarter, and that tree brings them together.
+The wider the radius, the more leaves are visited, and with any radius above
+zero visits grow faster than the corpus. So the bits are cut into six parts, and
+there is a tree for each two of them: fingerprints that differ in four bits or
+fewer agree in two parts at least, and that tree brings them together without
+any visits. A leaf then compares only fingerprints that agree in its two parts,
+about one in two million of unrelated ones.
 
 The trees are fitted on a bounded sample, which affects speed only. Equal
 fingerprints are compared once, and each shard reports its links as a forest,
@@ -18,6 +20,8 @@ so a large group of near copies yields about one link for each member.
 
 from __future__ import annotations
 
+from itertools import combinations, pairwise
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -31,11 +35,12 @@ from covercast.llm.words import LOWER, find_words, text_slices
 from covercast.session import ship_package
 
 SEED = 42
-LEAF = 1000
+LEAF = 8000
 MAX_DEPTH = 14
 SAMPLE_PER_LEAF = 32
-#: The bits that each tree looks at.
-PARTS = tuple(np.uint64(0xFFFF << shift) for shift in (0, 16, 32, 48))
+CUTS = (0, 11, 22, 33, 44, 54, 64)
+#: The bits that each tree looks at: two of six parts.
+PARTS = tuple(np.uint64(a | b) for a, b in combinations([2**end - 2**start for start, end in pairwise(CUTS)], 2))
 
 
 def _fingerprints(shingle: int):
@@ -116,16 +121,22 @@ def route(bits: np.ndarray, tree: tuple[np.ndarray, np.ndarray], radius: int):
     return index, node, home
 
 
-def _routed(trees_sent, distance: int):
+def part_radius(distance: int) -> int:
+    """The most bits in which fingerprints ``distance`` bits apart differ in the two parts where they differ least.
+
+    If these two differ in r bits, each of the other four differs in half of r, rounded up, or more."""
+    return max(r for r in range(distance + 1) if r + 4 * -(-r // 2) <= distance)
+
+
+def _routed(trees_sent, radius: int):
     def run(batches):
         for batch in batches:
             for i in range(0, batch.num_rows, 5000):
                 bits = batch.column("bits").slice(i, 5000).to_numpy(False)
                 for part, tree in enumerate(trees_sent.value):
-                    index, leaf, home = route(bits.view(np.uint64) & PARTS[part], tree, distance // len(PARTS))
+                    index, leaf, _ = route(bits.view(np.uint64) & PARTS[part], tree, radius)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(bits[index]), pa.array(leaf * len(PARTS) + part), pa.array(home)],
-                        ["bits", "leaf", "home"],
+                        [pa.array(bits[index]), pa.array(leaf * len(PARTS) + part)], ["bits", "leaf"]
                     )
 
     return run
@@ -148,21 +159,32 @@ def forest(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray
         label = new
 
 
-def _links(distance: int):
+def near_pairs(bits: np.ndarray, key: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links, as a forest, between the positions of ``bits`` with equal ``key`` and at most ``distance`` bits apart."""
+    order = np.argsort(key)
+    bits, key = bits[order], key[order]
+    a = b = np.zeros(0, np.int64)
+    found, n_found = [], 0
+    first, step = np.arange(len(bits)), 0
+    while len(first):  # compare each with the next, then the one after, for as long as the key is the same
+        step += 1
+        first = first[: np.searchsorted(first, len(bits) - step)]
+        first = first[key[first] == key[first + step]]
+        near = first[np.bitwise_count(bits[first] ^ bits[first + step]) <= distance]
+        found.append((near, near + step))
+        n_found += len(near)
+        if n_found > 1_000_000 or not len(first):
+            a, b = (np.concatenate([old, *new]) for old, new in zip((a, b), zip(*found, strict=True), strict=True))
+            a, b = forest(a, b, len(bits))
+            found, n_found = [], 0
+    return order[a], order[b]
+
+
+def _links(distance: int, radius: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         bits = rows["bits"].to_numpy(np.int64).view(np.uint64)
-        bits = np.concatenate([bits[rows["home"]], bits[~rows["home"]]])
-        n = int(rows["home"].sum())
-        a = b = np.zeros(0, np.int64)
-        step = max(1, 4_000_000 // max(n, 1))
-        for i in range(0, len(bits), step):
-            near = np.bitwise_count(bits[i : i + step, None] ^ bits[None, :n]) <= distance
-            x, y = np.nonzero(near)
-            x += i
-            a, b = np.concatenate([a, x[x > y]]), np.concatenate([b, y[x > y]])
-            if len(a) > 1_000_000:
-                a, b = forest(a, b, len(bits))
-        a, b = forest(a, b, len(bits))
+        part = PARTS[int(rows["leaf"].iloc[0]) % len(PARTS)]
+        a, b = near_pairs(bits, bits & (part if radius == 0 else np.uint64(0)), distance)
         return pd.DataFrame({"a": bits[a].view(np.int64), "b": bits[b].view(np.int64)})
 
     return run
@@ -185,12 +207,13 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 4, distance: int =
     bits = np.sort(sample.toPandas()["bits"].to_numpy(np.int64)).view(np.uint64)
     bits = np.random.default_rng(0).permutation(bits)
     trees = [fit_tree(bits & part, depth) for part in PARTS]
+    radius = part_radius(distance)
     links = (
         distinct.select("bits")
-        .mapInArrow(_routed(spark.sparkContext.broadcast(trees), distance), "bits long, leaf long, home boolean")
-        .repartition(len(PARTS) * 2**depth // 8 + 1, "leaf")  # little data but much work, so many tasks
+        .mapInArrow(_routed(spark.sparkContext.broadcast(trees), radius), "bits long, leaf long")
+        .repartition(len(PARTS) * 2**depth // 16 + 1, "leaf")
         .groupBy("leaf")
-        .applyInPandas(_links(distance), "a long, b long")
+        .applyInPandas(_links(distance, radius), "a long, b long")
     )
     parts = connected_components(links).withColumnRenamed("node", "bits")
     groups = distinct.join(parts, "bits", "left").withColumn("component", F.coalesce("component", "bits"))

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -109,6 +110,37 @@ def test_routing_brings_every_near_pair_together():
     assert all((i, lives[i + 3000]) in visits or (i + 3000, lives[i]) in visits for i in range(3000))
 
 
+def test_near_fingerprints_share_a_leaf_without_visits():
+    rng = np.random.default_rng(5)
+    bits = rng.integers(0, 2**63, 3000, dtype=np.uint64)
+    flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (3000, 4)).astype(np.uint64), axis=1)
+    together, compared = np.zeros(3000, bool), 0
+    for part in simhash.PARTS:
+        tree = simhash.fit_tree(bits[:500] & part, 5)
+        index, leaf, _ = simhash.route(np.concatenate([bits, bits ^ flips]) & part, tree, simhash.part_radius(4))
+        assert sorted(index) == list(range(6000))
+        leaf = leaf[np.argsort(index)]
+        together |= (flips & part == 0) & (leaf[:3000] == leaf[3000:])
+        compared += 3000 - len(np.unique(bits & part))
+    assert together.all()
+    assert compared < 100
+
+
+@pytest.mark.parametrize("distance", [0, 4, 5, 9])
+def test_part_radius_holds_for_the_two_nearest_parts(distance):
+    rng = np.random.default_rng(6)
+    for _ in range(500):
+        flips = sum(1 << int(i) for i in rng.choice(64, distance, replace=False))
+        assert min((flips & int(part)).bit_count() for part in simhash.PARTS) <= simhash.part_radius(distance)
+
+
+def test_near_pairs_link_only_equal_keys():
+    bits = np.array([0, 1, 3, 2**40 - 1, 1, 7], np.uint64)
+    a, b = simhash.near_pairs(bits, np.array([5, 5, 5, 5, 6, 6], np.uint64), 1)
+    groups = {frozenset(x) for x in zip(a.tolist(), b.tolist(), strict=True)}
+    assert groups == {frozenset({0, 1}), frozenset({0, 2})}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     assert simhash.near_duplicate_components(odd_docs).count() == odd_docs.count()
     assert simhash.near_duplicate_components(odd_docs.filter("false")).count() == 0
