@@ -93,6 +93,7 @@ def fill_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
 def joined_features(
     rows: DataFrame, profile: DataFrame, air_reserve: DataFrame, hpg_reserve: DataFrame, relation: DataFrame
 ) -> DataFrame:
-    """Rows ⟕ profile on (store, dow) ⟕ reservations on (store, date), missing features NULL."""
-    enriched = rows.join(profile, ["air_store_id", "dow"], "left")
-    return attach_reservations(enriched, air_reserve, hpg_reserve, relation)
+    """Rows ⟕ reservations on (store, date) ⟕ profile on (store, dow), missing features NULL.
+
+    The profile is by far the widest, so it comes last: no exchange of the rows carries its columns."""
+    return attach_reservations(rows, air_reserve, hpg_reserve, relation).join(profile, ["air_store_id", "dow"], "left")

@@ -75,8 +75,11 @@ def air_partials(air_reserve: DataFrame) -> DataFrame:
 
 def hpg_mapped_partials(hpg_reserve: DataFrame, relation: DataFrame) -> DataFrame:
     """Booking-site partials per (booking-site store, day), each repeated once
-    per air twin and keyed by the air store (not yet merged across twins)."""
-    return _mapped(_partials(hpg_reserve, "hpg_store_id"), relation)
+    per air twin and keyed by the air store (not yet merged across twins).
+
+    Stores without a twin are dropped before their reservations are summed."""
+    twinned = hpg_reserve.join(relation.select("hpg_store_id"), "hpg_store_id", "left_semi")
+    return _mapped(_partials(twinned, "hpg_store_id"), relation)
 
 
 def _mapped(per_hpg: DataFrame, relation: DataFrame) -> DataFrame:

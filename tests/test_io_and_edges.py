@@ -179,3 +179,30 @@ def test_label_codes_are_ranks_by_code_point(spark):
     codes = {row["name"]: row["code"] for row in rank_codes(rows, "name").collect()}
     assert codes == {label: i for i, label in enumerate(sorted(labels))}
     assert rank_codes(rows.limit(0), "name").count() == 0
+
+
+def test_reservations_of_stores_without_a_twin_are_dropped_before_they_are_summed(spark):
+    from covercast.operators.reservations import hpg_mapped_partials
+
+    day, rows = dt.datetime(2016, 1, 2), []
+    for store, party in (("h1", 2), ("h1", 3), ("h2", 5), (None, 7)):
+        rows.append((store, day, day - dt.timedelta(days=1), party))
+    booked = spark.createDataFrame(rows, "hpg_store_id string, visit_datetime timestamp_ntz, reserve_datetime timestamp_ntz, reserve_visitors int")
+    twins = spark.createDataFrame([("a1", "h1"), ("a2", "h1"), ("a3", "h9")], "air_store_id string, hpg_store_id string")
+    sums = hpg_mapped_partials(booked, twins)
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.find("Aggregate") < plan.find("LeftSemi")
+    assert sorted((r.air_store_id, r.n_rows, r.lead_sum, r.party_sum) for r in sums.collect()) == [("a1", 2, 2, 5), ("a2", 2, 2, 5)]
+
+
+def test_rows_meet_their_reservations_before_the_wide_store_profile(spark):
+    from covercast.operators.features import joined_features
+
+    day = dt.date(2016, 1, 2)
+    rows = spark.createDataFrame([("a1", day, 5)], "air_store_id string, visit_date date, dow int")
+    profile = spark.createDataFrame([("a1", 5, 1.5)], "air_store_id string, dow int, week_mean_visitors double")
+    booked = "{}_store_id string, visit_datetime timestamp_ntz, reserve_datetime timestamp_ntz, reserve_visitors int"
+    twins = spark.createDataFrame([("a1", "h1")], "air_store_id string, hpg_store_id string")
+    joined = joined_features(rows, profile, *[spark.createDataFrame([], booked.format(c)) for c in ("air", "hpg")], twins)
+    assert joined.columns.index("rs1_x") < joined.columns.index("week_mean_visitors")
+    assert [(r.week_mean_visitors, r.rs1_x) for r in joined.collect()] == [(1.5, None)]
