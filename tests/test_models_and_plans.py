@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import time
 from contextlib import redirect_stdout
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from covercast.operators import models
 from covercast.operators.importance import feature_importance
 from covercast.plans import features as pf
+from covercast.session import side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +110,24 @@ def test_each_small_forest_sees_its_own_share_of_the_features(spark, planted):
     assert np.allclose(rows["prediction"], trees / 25)
 
 
+@pytest.mark.parametrize(("limit", "together"), [(100, 1), (1_000_000, 2)])
+def test_fits_to_many_rows_take_turns(planted, monkeypatch, limit, together):
+    monkeypatch.setattr(models, "ROWS_SIDE_BY_SIDE", limit)
+    running, most = [], []
+
+    class Slow(models.GBTRegressor):
+        def fit(self, data):
+            running.append(self)
+            time.sleep(3)
+            most.append(len(running))
+            running.remove(self)
+
+    monkeypatch.setattr(models, "GBTRegressor", Slow)
+    fit = lambda: models.fit_gbt(models.labelled(planted), FEATURES)
+    side_by_side(fit, fit)
+    assert max(most) == together
+
+
 def test_planted_signal_is_the_most_important_feature(spark, planted):
     rows = models.labelled(planted).withColumns({"qrow": F.monotonically_increasing_id(), "f_same": F.lit(3.0)})
     names = [*FEATURES, "f_same"]
