@@ -25,7 +25,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from covercast.llm.substring_dedup import pack, pack_sorted, unpack, unpack_sorted
 from covercast.llm.tables import Scratch, written
@@ -344,28 +343,35 @@ def _packed_weights(n_parts: int):
     return run
 
 
-SUMS = ("row", "doc_id", "n_tokens", "n_known", "base_score", "score")
+SUMS = ("doc_id", "n_tokens", "n_known", "base_score", "score")
+ASKED = "part long, block long, own binary, grams binary, texts binary"
+ADDED = "block long, own binary, texts binary, known binary, base binary, score binary"
 
 
-def _score(frequent_sent, weighted_sent, depth: int, unknown: float, n_parts: int, kind: pa.DataType):
-    """A row for each text with its sums over frequent grams, and rows with packed other grams that may have a weight."""
+def _score(frequent_sent, weighted_sent, depth: int, unknown: float, n_parts: int):
+    """Blocks of texts: a row with the texts' sums over frequent grams, and rows with packed other grams that may have a weight.
 
-    def packed(held):
+    A block is named by its first text's ``row``."""
+
+    def packed(own, held):
+        own = pa.Table.from_batches(own)
         gram, row = (np.concatenate(x) for x in zip(*held, strict=True))
         order = np.argsort(gram)
-        gram, row, first = gram[order], row[order], row.min()
+        gram, row, first = gram[order], row[order], own["row"][0].as_py()
         cut = _cuts(gram, n_parts)
         of = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cut, cut[1:], strict=False)) if a < b]
-        types = (pa.int64(), kind, pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        columns = [pa.nulls(len(of), x) for x in types]
-        columns[0] = pa.array([first] * len(of), pa.int64())
-        grams = pa.array([pack_sorted(gram[x]) for _, x in of], pa.binary())
-        texts = pa.array([pack(row[x] - first) for _, x in of], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array([i for i, _ in of]), *columns, grams, texts], ["part", *SUMS, "grams", "texts"])
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(own)
+        rows = [(first % n_parts, first, sink.getvalue().to_pybytes(), None, None)]
+        rows += [(i, first, None, pack_sorted(gram[x]), pack(row[x] - first)) for i, x in of]
+        kinds = (pa.int64(), pa.int64(), *[pa.binary()] * 3)
+        columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, ["part", "block", "own", "grams", "texts"])
 
     def run(batches):
         gram, count, weight = frequent_sent.value
-        held, pending = [], 0
+        own, held, pending = [], [], 0
         for batch in text_slices(batches):
             tokens, first = _tokens(batch.column("text"))
             n, row = len(first) - 1, batch.column("row").to_numpy()
@@ -382,39 +388,58 @@ def _score(frequent_sent, weighted_sent, depth: int, unknown: float, n_parts: in
                     total += np.bincount(of[found], column, n)
                 held.append((x[~found], row[of[~found]]))
                 pending += len(held[-1][0])
-            columns = [row % n_parts, row, batch.column("doc_id"), np.diff(first), sums[0].astype(np.int64), *sums[1:]]
+            columns = [row, batch.column("doc_id"), np.diff(first), sums[0].astype(np.int64), *sums[1:]]
             columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in columns]
-            empty = pa.nulls(n, pa.binary())
-            yield pa.RecordBatch.from_arrays([*columns, empty, empty], ["part", *SUMS, "grams", "texts"])
+            own.append(pa.RecordBatch.from_arrays(columns, ["row", *SUMS]))
+            pending += n
             if pending > HELD:
-                yield packed(held)
-                held, pending = [], 0
-        if pending:
-            yield packed(held)
+                yield packed(own, held)
+                own, held, pending = [], [], 0
+        if own:
+            yield packed(own, held)
 
     return run
 
 
-def _add_rare(texts: pa.Table, weights: pa.Table) -> pa.Table:
-    """What one part's grams add to each text, and the texts' own rows as they are."""
-    own = pc.is_null(texts["grams"])
-    whole, packed = texts.filter(own).select(SUMS), texts.filter(pc.invert(own))
-    if not packed.num_rows or not weights.num_rows:
-        return whole
-    gram = np.concatenate([unpack_sorted(x) for x in weights["grams"].to_pylist()])
-    n = np.concatenate([unpack(x) for x in weights["n"].to_pylist()]).astype(np.int64)
-    weight = np.frombuffer(b"".join(weights["weights"].to_pylist()), np.float32) + np.log10(2.0 * n + 1)
-    gram, at = np.unique(gram, return_inverse=True)
-    n, weight = np.bincount(at, n, len(gram)), np.bincount(at, weight, len(gram))
-    asked = np.concatenate([unpack_sorted(x) for x in packed["grams"].to_pylist()])
-    rows = zip(packed["row"].to_pylist(), packed["texts"].to_pylist(), strict=True)
-    row = np.concatenate([first + unpack(x).astype(np.int64) for first, x in rows])
-    at = np.minimum(np.searchsorted(gram, asked), len(gram) - 1)
-    found = gram[at] == asked
-    at, (row, of) = at[found], np.unique(row[found], return_inverse=True)
-    known, base, score = (np.bincount(of, x[at], len(row)) for x in (n > 0, np.log10(2 * n + 1), weight))
-    columns = [row, pa.nulls(len(row), whole.schema.field("doc_id").type), np.zeros(len(row), np.int64), known.astype(np.int64), base, score]
-    return pa.concat_tables([whole, pa.table([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], list(SUMS)).cast(whole.schema)])
+def _add_rare(asked: pa.Table, weights: pa.Table) -> pa.Table:
+    """What one part's grams add to the texts of each block, packed, and the blocks' own sums as they are."""
+    names = [x.split()[0] for x in ADDED.split(", ")]
+    is_own = pc.is_valid(asked["own"])
+    own, packed = asked.filter(is_own), asked.filter(pc.invert(is_own)).sort_by("block")
+    rows = [(*x, None, None, None, None) for x in zip(own["block"].to_pylist(), own["own"].to_pylist(), strict=True)]
+    if packed.num_rows and weights.num_rows:
+        gram = np.concatenate([unpack_sorted(x) for x in weights["grams"].to_pylist()])
+        n = np.concatenate([unpack(x) for x in weights["n"].to_pylist()]).astype(np.int64)
+        weight = np.frombuffer(b"".join(weights["weights"].to_pylist()), np.float32) + np.log10(2.0 * n + 1)
+        gram, at = np.unique(gram, return_inverse=True)
+        n, weight = np.bincount(at, n, len(gram)), np.bincount(at, weight, len(gram))
+        sought = np.concatenate([unpack_sorted(x) for x in packed["grams"].to_pylist()])
+        blocks = packed["block"].to_numpy()
+        row = [first + unpack(x).astype(np.int64) for first, x in zip(blocks, packed["texts"].to_pylist(), strict=True)]
+        at = np.minimum(np.searchsorted(gram, sought), len(gram) - 1)
+        found = gram[at] == sought
+        at, (row, of) = at[found], np.unique(np.concatenate(row)[found], return_inverse=True)
+        sums = [np.bincount(of, x[at], len(row)) for x in (n > 0, np.log10(2 * n + 1), weight)]
+        cut = np.append(np.searchsorted(row, blocks), len(row))  # a block's texts come before the next block
+        for block, a, b in zip(blocks.tolist(), cut, cut[1:], strict=False):
+            if a < b:
+                rows.append((block, None, pack_sorted(row[a:b] - block), *[pack(x[a:b].view(np.uint64)) for x in sums]))
+    kinds = (pa.int64(), *[pa.binary()] * 5)
+    columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+    return pa.table([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], names)
+
+
+def _totals(added: pa.Table) -> pa.Table:
+    """The texts of one block with their own sums and all that was added."""
+    own = pa.ipc.open_stream(added.filter(pc.is_valid(added["own"]))["own"][0].as_py()).read_all()
+    row = own["row"].to_numpy()
+    sums = [own[x].to_numpy().astype(float) for x in SUMS[2:]]
+    for block, _, texts, *more in zip(*(x.to_pylist() for x in added.columns), strict=True):
+        if texts is not None:
+            at = np.searchsorted(row, block + unpack_sorted(texts).astype(np.int64))
+            for total, x in zip(sums, more, strict=True):
+                total[at] += unpack(x).view(float)
+    return pa.table([own["doc_id"], own["n_tokens"], sums[0].astype(np.int64), *sums[1:]], list(SUMS))
 
 
 def suffix_tree_scores(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame, depth: int = 2) -> DataFrame:
@@ -442,15 +467,10 @@ def suffix_tree_scores(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame,
     n_parts = tree.tokens // (2 * GRAMS_PER_PART) + 1
     rare = weights.filter(~is_frequent).select("gram", count.cast("long").alias("n"), F.when(F.col("base").isNull(), F.col("weight")).otherwise(0.0).alias("weight"))
     rare = rare.mapInArrow(_packed_weights(n_parts), "part long, grams binary, n binary, weights binary")
-    sums = f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
-    arrow = to_arrow_type(docs.schema["doc_id"].dataType)
     scored = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        _score(send(columns), send(_bitmap(weights)), depth, float(np.log10(0.5 / tree.norm)), n_parts, arrow),
-        f"part long, {sums}, grams binary, texts binary",
-    )
-    # The grams of texts and their weights meet packed, a tenth of the size of single rows.
-    added = scored.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(_add_rare, sums)
-    totals = added.groupBy("row").agg(
-        F.first("doc_id", ignorenulls=True).alias("doc_id"), *[F.sum(x).alias(x) for x in SUMS[2:]]
+        _score(send(columns), send(_bitmap(weights)), depth, float(np.log10(0.5 / tree.norm)), n_parts), ASKED
     )
-    return written(totals.drop("row"), "tree-scores")
+    # The grams of texts and their weights meet packed, a tenth of the size of single rows. So do the sums of a block's texts.
+    added = scored.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(_add_rare, ADDED)
+    sums = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
+    return written(added.groupBy("block").applyInArrow(_totals, sums), "tree-scores")

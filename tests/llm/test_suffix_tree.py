@@ -4,7 +4,11 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from covercast.llm import suffix_tree
@@ -73,3 +77,20 @@ def test_equals_a_plain_tree(spark, texts, monkeypatch, depth, least, sent):
     docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
     found = {r.doc_id: r.score for r in suffix_tree_scores(docs, tree, vocabulary, depth).collect()}
     assert found == pytest.approx({i: plain.score(x) for i, x in enumerate(asked)})
+
+
+def test_looking_up_grams_gives_one_row_a_part_not_one_a_text():
+    texts = pa.array([f"w{i % 50} w{i % 7} w{i}" for i in range(400)])
+    batch = pa.RecordBatch.from_arrays([texts, texts, pa.array(range(400))], ["doc_id", "text", "row"])
+    word = np.unique(suffix_tree._tokens(texts)[0])
+    known = pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array([1] * len(word)), pa.array([0.0] * len(word))], ["gram", "n", "weight"])
+    none = SimpleNamespace(value=(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0)))
+    every = SimpleNamespace(value=np.full(64, 2**64 - 1, np.uint64))
+    asked = pa.Table.from_batches(suffix_tree._score(none, every, 2, -5.0, 10)([batch]))
+    weights = pa.Table.from_batches(suffix_tree._packed_weights(10)([known]))
+    parts = [[x.filter(pc.equal(x["part"], i)) for x in (asked, weights)] for i in range(10)]
+    added = pa.concat_tables([suffix_tree._add_rare(*x) for x in parts])
+    assert added.num_rows == 11
+    found = suffix_tree._totals(added).to_pydict()
+    assert found["doc_id"] == texts.to_pylist() and found["n_tokens"] == found["n_known"] == [4] * 400
+    assert found["base_score"] == found["score"] == pytest.approx([4 * (math.log10(3) - 5)] * 400)
