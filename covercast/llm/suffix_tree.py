@@ -271,17 +271,21 @@ def fit_suffix_tree(texts: DataFrame, depth: int = 2, least: int = 2) -> tuple[S
     n_parts, shorter = tokens // GRAMS_PER_PART + 1, send(_bitmap(grams))
     before = Scratch(spark)
     for length in range(2, depth + 2 if tokens else 2):
-        now = Scratch(spark)
+        now, counting = Scratch(spark), Scratch(spark)
         seen = texts.mapInArrow(_seen_cells(length, n_parts // 4 + 1, shorter), "part long, cells binary, n binary")
-        repeated = now.written(seen.groupBy("part").applyInArrow(_repeated_cells(least), "gram long"), "repeated")
+        repeated = counting.written(seen.groupBy("part").applyInArrow(_repeated_cells(least), "gram long"), "repeated")
         same = send(_bitmap(repeated))
-        counted = (
-            texts.mapInArrow(_count_grams(length, n_parts, shorter, same), "part long, prefix binary, suffix binary, n binary")
-            .groupBy("part")
-            .applyInArrow(_merge_grams(least), "gram long, prefix long, suffix long, n long")
+        counting.delete()
+        found = texts.mapInArrow(
+            _count_grams(length, n_parts, shorter, same), "part long, prefix binary, suffix binary, n binary"
+        )
+        # Stored before the join, so that what the texts sent and what the join exchanges are never on disk together.
+        counted = counting.written(
+            found.groupBy("part").applyInArrow(_merge_grams(least), "gram long, prefix long, suffix long, n long"), "counted"
         )
         parents = grams.select(F.col("gram").alias("suffix"), "p")
         rows = now.written(counted.join(parents, "suffix").drop("suffix"), "grams")
+        counting.delete()
         states = now.written(_states(rows, grams, tokens), "states")
         parent = F.col("rest") * F.col("p")
         kept = Scratch(spark)

@@ -94,3 +94,26 @@ def test_looking_up_grams_gives_one_row_a_part_not_one_a_text():
     found = suffix_tree._totals(added).to_pydict()
     assert found["doc_id"] == texts.to_pylist() and found["n_tokens"] == found["n_known"] == [4] * 400
     assert found["base_score"] == found["score"] == pytest.approx([4 * (math.log10(3) - 5)] * 400)
+
+
+def test_counted_grams_are_stored_before_they_are_joined(spark, monkeypatch):
+    """Neither the packed grams of the texts nor the table of repeated ones is on disk beside the join's exchanges."""
+    texts = spark.createDataFrame([("a b c a b c",), ("b c a b",)], "text string")
+    plans, tables = [], []
+
+    class Watched(suffix_tree.Scratch):
+        def written(self, df, name):
+            if name == "grams":
+                plans.append(df._jdf.queryExecution().executedPlan().toString())
+                tables.append({x for scratch in made for x in scratch._paths})
+            return super().written(df, name)
+
+        def __init__(self, session):
+            super().__init__(session)
+            made.append(self)
+
+    made = []
+    monkeypatch.setattr(suffix_tree, "Scratch", Watched)
+    suffix_tree.fit_suffix_tree(texts)
+    assert len(plans) == 2 and not any("FlatMapGroupsInArrow" in plan for plan in plans)
+    assert all("counted" in left and "repeated" not in left for left in tables)
